@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken first; a larger side falls back to a shuffled join,
+    which adaptive execution can still turn into a broadcast or split for skew.
+    """
+    n = small.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
