@@ -143,3 +143,9 @@ def nth_lowest_topic(scores: Column, labels: list[str], position: int = 3) -> Co
     label_arr = F.array(*[F.lit(v) for v in labels]) if labels else F.array().cast("array<string>")
     return F.struct(e["i"].cast("int").alias("cluster_id"), e["s"].cast("float").alias("score"),
                     F.get(label_arr, e["i"]).alias("value"))
+
+
+def resolve_terms(topic_term_ids: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(topic, rank, term_id) → (topic, rank, term_id, term) through the vocabulary."""
+    vocab = F.broadcast(vocabulary.select("term_id", "term"))
+    return topic_term_ids.join(vocab, "term_id").select("topic", "rank", "term_id", "term")

@@ -115,6 +115,11 @@ def tokens(spark: SparkSession, folder: str) -> DataFrame:
     return g.guide_tokens(page_text(spark, folder))
 
 
+def guide_tokens_from(page_rows: DataFrame) -> DataFrame:
+    """Tokens of already computed page-text rows."""
+    return g.guide_tokens(page_rows)
+
+
 def token_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Guide tokens with a row id, written once so every later step reads the same rows."""
     t = tokens(spark, folder).withColumn("row_id", F.monotonically_increasing_id())

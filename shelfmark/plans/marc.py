@@ -168,7 +168,7 @@ def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Joined text, word tokens and stop-word-free tokens of every bib row."""
     records, _ = load_records(spark, folder, "marc_tokens")
-    return catalogue_tokens(m.bib_rows(records))
+    return catalogue_tokens(m.bib_rows(records)).select("path", "position", "id", "allTextString", "stop_removed")
 
 
 def catalogue_tokens(bibs: DataFrame) -> DataFrame:
