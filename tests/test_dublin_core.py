@@ -81,7 +81,9 @@ def test_merge_is_idempotent_and_ignores_stale_copies(spark):
                               env("b", deleted_record("b", "2025-01-09"), "2025-02-03 00:00:00")])
     late = envelopes(spark, [env("a", titled("a", "2024-12-01", "stale"), "2025-06-01 00:00:00"),
                              env("b", titled("b", "2025-01-02", "b-stale"), "2025-06-01 00:00:00")])
-    rows = lambda d: dc.version_rows(dc.versions(dc.parse_records(d)))
+    def rows(d):
+        return dc.version_rows(dc.versions(dc.parse_records(d)))
+
     state = dc.merge_state(None, rows(first))
     state2 = dc.merge_state(state, rows(late))
     state3 = dc.merge_state(state2, rows(first))

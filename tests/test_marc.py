@@ -80,7 +80,10 @@ def test_record_rules_on_built_files(spark, scratch):
 
 def brute_bibs(path):
     punct = set(string.punctuation)
-    norm = lambda s: "" if s is None else "".join(c for c in s if c not in punct).lower()
+
+    def norm(s):
+        return "" if s is None else "".join(c for c in s if c not in punct).lower()
+
     ns = "{http://www.loc.gov/MARC21/slim}"
     tags = set(m.SUBJECT_TAGS)
     out = {}

@@ -21,8 +21,10 @@ def test_tokenizers(spark):
 
 
 def test_letters_only_and_collapse(spark):
-    f = lambda c: t.collapse_whitespace(t.letters_only(c))
-    assert one(spark, f, "  Café hours 9-5\ndaily ") == "Caf hours daily"
+    def clean(c):
+        return t.collapse_whitespace(t.letters_only(c))
+
+    assert one(spark, clean, "  Café hours 9-5\ndaily ") == "Caf hours daily"
 
 
 def test_field_boost_repeats_with_trailing_space(spark):
