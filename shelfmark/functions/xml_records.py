@@ -106,7 +106,7 @@ def _dc_record_udf(docs: pd.Series) -> pd.DataFrame:
 
 def dc_record(doc: Column) -> Column:
     """Parse an OAI ``<record>`` document: header fields and every DC child."""
-    return _dc_record_udf(doc)
+    return _dc_record_udf.asNondeterministic()(doc)
 
 
 # ---------------------------------------------------------------- OAI set
@@ -136,7 +136,7 @@ def _set_doc_udf(docs: pd.Series) -> pd.DataFrame:
 
 def set_doc(doc: Column) -> Column:
     """Name and description of an OAI ``<set>`` description."""
-    return _set_doc_udf(doc)
+    return _set_doc_udf.asNondeterministic()(doc)
 
 
 # ---------------------------------------------------------------- OAI response page
@@ -204,7 +204,7 @@ def _list_records_udf(bodies: pd.Series) -> pd.DataFrame:
 
 def list_records(body: Column) -> Column:
     """Split a ListRecords response into its token and record headers."""
-    return _list_records_udf(body)
+    return _list_records_udf.asNondeterministic()(body)
 
 
 # ---------------------------------------------------------------- MARCXML record
@@ -269,7 +269,7 @@ def _marc_record_udf(chunks: pd.Series, decls: pd.Series) -> pd.DataFrame:
 
 def marc_record(chunk: Column, ns_decls: Column) -> Column:
     """Parse one MARCXML record into leader and ordered fields."""
-    return _marc_record_udf(chunk, ns_decls)
+    return _marc_record_udf.asNondeterministic()(chunk, ns_decls)
 
 
 def is_well_formed(text: str | None) -> bool | None:
@@ -289,4 +289,4 @@ def _well_formed_udf(texts: pd.Series) -> pd.Series:
 
 def well_formed(text: Column) -> Column:
     """True when the text is a well-formed XML document."""
-    return _well_formed_udf(text)
+    return _well_formed_udf.asNondeterministic()(text)
