@@ -150,3 +150,71 @@ class ListWalk:
                           F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                           (F.col("status") == "complete").alias("complete"),
                           declared.alias("declared_size"))
+
+
+def successors(good: DataFrame) -> DataFrame:
+    """(page_id, next_id): the page each good page's resumption token leads to."""
+    cands = good.groupBy("endpoint", "set_spec", "request_token").agg(
+        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("next_id"))
+    moving = good.where(F.coalesce(F.col("token"), F.lit("")) != "").select(
+        "page_id", "endpoint", "set_spec", F.col("token").alias("request_token"))
+    return moving.join(cands, ["endpoint", "set_spec", "request_token"]).select("page_id", "next_id")
+
+
+def reach_by_doubling(good: DataFrame) -> DataFrame:
+    """(start_id, page_id, d): every page a list reaches and its first-visit distance.
+
+    Pointer doubling: after round ``k`` every page within ``2**k`` steps of a
+    start is known, so a list of ``n`` pages needs about log2(n) rounds of two
+    small joins. A round that adds no page ends the walk for every list; a
+    cycle just stops adding pages.
+    """
+    jump = successors(good)
+    reach = good.where(F.col("request_token").isNull()).select(
+        F.col("page_id").alias("start_id"), "page_id", F.lit(0).cast("long").alias("d"))
+    reach = reach.checkpoint()
+    known = reach.count()
+    step = 1
+    while True:
+        ext = reach.join(jump, "page_id").select("start_id", F.col("next_id").alias("page_id"),
+                                                  (F.col("d") + F.lit(step)).alias("d"))
+        grown = reach.unionByName(ext).groupBy("start_id", "page_id").agg(F.min("d").alias("d")).checkpoint()
+        total = grown.count()
+        if total == known:
+            return grown
+        reach, known = grown, total
+        j2 = jump.select(F.col("page_id").alias("next_id"), F.col("next_id").alias("next2"))
+        jump = jump.join(j2, "next_id").select("page_id", F.col("next2").alias("next_id")).checkpoint()
+        step *= 2
+
+
+def replay_records(good: DataFrame, reach: DataFrame) -> DataFrame:
+    """Records of every reached page, one per (endpoint, set_spec, oai_id): latest
+    datestamp, then page fetched last, then later position."""
+    pages = reach.select("page_id").distinct()
+    recs = good.join(pages, "page_id", "left_semi").select(
+        "endpoint", "set_spec", "fetched_at", F.explode("records").alias("r"))
+    recs = recs.select("endpoint", "set_spec", "fetched_at", "r.*").where(F.col("oai_id").isNotNull())
+    recs = recs.withColumn("ts", oai_timestamp(F.col("datestamp")))
+    best = recs.groupBy("endpoint", "set_spec", "oai_id").agg(
+        F.max(F.struct("ts", "fetched_at", "pos", "deleted", "title")).alias("w"))
+    return best.select("endpoint", "set_spec", "oai_id", F.col("w.ts").alias("datestamp"),
+                       F.col("w.deleted").alias("deleted"), F.col("w.title").alias("title"))
+
+
+def chain_summary(good: DataFrame, reach: DataFrame) -> DataFrame:
+    """Per list start: pages and records reached, whether the list ended at its end,
+    and the size the first page declared."""
+    info = good.select("page_id", F.size("records").alias("n"),
+                       (F.coalesce(F.col("token"), F.lit("")) == "").alias("ends"))
+    walked = reach.join(info, "page_id")
+    per = walked.groupBy("start_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("n").alias("records"),
+        F.max(F.struct("d", "ends"))["ends"].alias("complete"))
+    starts = good.where(F.col("request_token").isNull()).select(
+        F.col("page_id").alias("start_id"), "endpoint", "set_spec", F.trim(F.col("complete_list_size")).alias("cls"))
+    declared = F.when(F.col("cls").rlike(r"^[+-]?\d{1,18}$"), F.col("cls").cast("bigint"))
+    return starts.join(per, "start_id").select(
+        F.col("start_id").alias("first_page_id"), "endpoint", "set_spec",
+        F.col("pages").cast("bigint").alias("pages"), F.col("records").cast("bigint").alias("records"),
+        "complete", declared.alias("declared_size"))

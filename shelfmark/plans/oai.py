@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.oai_pages import ListWalk
+from shelfmark.operators.oai_pages import ListWalk, chain_summary, parse_pages, reach_by_doubling, replay_records
 from shelfmark.operators.sinks import write_stage
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import read_table
@@ -17,10 +17,17 @@ def walk(spark: SparkSession, folder: str, state: str | None = None, max_steps:
     return w
 
 
+def good_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every good saved page parsed once and written, so later joins read the parse."""
+    pages = read_table(spark, folder, "oai_pages")
+    return write_stage(parse_pages(pages), run_dir(spark, "oai_good_pages"))
+
+
 def replay_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each harvested record once, following resumption tokens; written as Parquet."""
-    w = walk(spark, folder)
-    return write_stage(w.record_table(), run_dir(spark, "oai_records"))
+    good = good_pages(spark, folder)
+    records = replay_records(good, reach_by_doubling(good))
+    return write_stage(records, run_dir(spark, "oai_records"))
 
 
 def resume_after_stop(spark: SparkSession, folder: str, state: str | None = None,
@@ -33,4 +40,5 @@ def resume_after_stop(spark: SparkSession, folder: str, state: str | None = None
 
 def page_chain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each saved list can be followed from its first page to its end."""
-    return walk(spark, folder).chain_report()
+    good = good_pages(spark, folder)
+    return chain_summary(good, reach_by_doubling(good))

@@ -88,3 +88,25 @@ def test_resume_after_stop_equals_one_run(spark, sf01, scratch):
     final = {tuple(r) for r in plans.resume_after_stop(spark, sf01, state=state).collect()}
     whole = {tuple(r) for r in plans.replay_pages(spark, sf01).collect()}
     assert final == whole
+
+
+def test_doubling_stops_at_cycles_and_dangling_tokens(spark):
+    from shelfmark.operators.oai_pages import chain_summary, reach_by_doubling
+
+    t = datetime(2025, 1, 1)
+    rec = [(1, "oai:x", "2025-01-01", False, None)]
+    schema = ("page_id long, endpoint string, set_spec string, request_token string, fetched_at timestamp, "
+              "token string, complete_list_size string, records array<struct<pos:int,oai_id:string,"
+              "datestamp:string,deleted:boolean,title:string>>")
+    # List A: 1 -> 2 -> 3 -> back to 2 (a cycle). List B: 10 -> dangling token.
+    # List C: 20 -> 21 (end), with 21 saved twice under one token.
+    rows = [(1, "e", "a", None, t, "t1", "3", rec), (2, "e", "a", "t1", t, "t2", None, rec),
+            (3, "e", "a", "t2", t, "t1", None, rec),
+            (10, "e", "b", None, t, "nowhere", "x", []),
+            (20, "e", "c", None, t, "u1", "2", rec), (21, "e", "c", "u1", t, "", None, rec),
+            (22, "e", "c", "u1", datetime(2024, 1, 1), "", None, rec)]
+    good = spark.createDataFrame(rows, schema)
+    reach = reach_by_doubling(good)
+    got = {r["first_page_id"]: (r["pages"], r["records"], r["complete"], r["declared_size"])
+           for r in chain_summary(good, reach).collect()}
+    assert got == {1: (3, 3, False, 3), 10: (1, 0, False, None), 20: (2, 2, True, 2)}
