@@ -17,6 +17,17 @@ def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "oai_envelopes")
 
 
+def harvest_live(spark: SparkSession, endpoint: str, sets: list[str], out: str,
+                 metadata_prefix: str = "oai_dc") -> DataFrame:
+    """Harvest sets from a live repository and save their DC table as Parquet."""
+    from shelfmark.sources.oai_harvest import register
+
+    register(spark)
+    env = (spark.read.format("oai").option("endpoint", endpoint).option("setlist", ",".join(sets))
+           .option("metadataPrefix", metadata_prefix).load())
+    return write_stage(dc.dc_table(dc.parse_records(env)), out)
+
+
 def harvest_dc_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row of Dublin Core columns per record envelope (not yet written)."""
     return dc.dc_table(dc.parse_records(_envelopes(spark, folder)))

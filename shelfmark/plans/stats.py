@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators.basic import row_count
 from shelfmark.plans import dc, guides, marc
 
 
 def _count(df: DataFrame, stage: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(stage).alias("stage"), "rows")
+    return row_count(df, stage)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:

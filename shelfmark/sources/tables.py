@@ -99,3 +99,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def read_guide_list_json(spark: SparkSession, path: str) -> DataFrame:
+    """The guide page list exported as JSON Lines, read with its declared schema."""
+    return spark.read.schema(GUIDE_LIST_SCHEMA).json(path)
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """MARCXML export files directly in ``folder`` as (path, modified_at, content).
+
+    Only ``*.xml`` names are read and subfolders are not entered.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
+             .option("recursiveFileLookup", "false").load(folder))
+    return files.select("path", files["modificationTime"].alias("modified_at"), "content")
