@@ -48,24 +48,52 @@ def version_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def upsert_current(spark: SparkSession, source: str, target: str, checkpoint: str,
-                   max_files: int | None = None) -> DataFrame:
-    """Merge each micro-batch into the current DC table; deletions stay as tombstones.
-
-    Merging is idempotent, so a replayed batch changes nothing. Returns the
-    current table.
+                   max_files: int | None = None, compact_every: int = 20) -> DataFrame:
+    """Keep the current DC table up to date from the envelope stream.
+
+    Each micro-batch is reduced to one winning version per identifier and
+    written under its batch id, so a batch costs in proportion to its own size
+    and a replayed batch overwrites itself. Every ``compact_every`` batches the
+    logged batches are merged into a new base version. Deletions stay in the
+    state as tombstones, so an older version never brings a record back.
     """
-    table = VersionedTable(spark, target)
-
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        incoming = dc.version_rows(dc.versions(dc.parse_records(batch)))
-        table.commit(dc.merge_state(table.read(), incoming))
+        incoming = dc.merge_state(None, dc.version_rows(dc.versions(dc.parse_records(batch))))
+        write_epoch(incoming, f"{target}/log", epoch_id)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact(spark, target, epoch_id)
 
     run_available(envelope_stream(spark, source, max_files).writeStream.foreachBatch(per_batch), checkpoint)
     return current_table(spark, target)
 
 
+def _state(spark: SparkSession, target: str) -> DataFrame | None:
+    """Base version merged with every batch logged after it."""
+    base = VersionedTable(spark, f"{target}/base").read()
+    through = -1
+    if base is not None:
+        through = base.agg(F.max("through_epoch")).first()[0]
+        through = -1 if through is None else through
+        base = base.drop("through_epoch")
+    log = read_log(spark, f"{target}/log")
+    if log is not None:
+        log = log.where(F.col("epoch") > through).drop("epoch")
+    if base is None and log is None:
+        return None
+    if log is None:
+        return base
+    return dc.merge_state(base, log)
+
+
+def compact(spark: SparkSession, target: str, through_epoch: int) -> None:
+    """Write base ∪ logged batches up to ``through_epoch`` as the new base version."""
+    state = _state(spark, target)
+    if state is not None:
+        VersionedTable(spark, f"{target}/base").commit(state.withColumn("through_epoch", F.lit(through_epoch)))
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    state = VersionedTable(spark, target).read()
+    state = _state(spark, target)
     if state is None:
         return spark.createDataFrame([], "oai_id string").select("oai_id")
     return dc.current_records(state).select(*dc.CURRENT_COLUMNS)

@@ -21,11 +21,21 @@ def rows(df, cols):
 
 
 def test_upsert_stream_survives_restarts(spark, odd, scratch):
-    src = split_table(f"{odd}/oai_envelopes.parquet", f"{scratch}/env", 6)
+    import os
+    import shutil
+
+    parts = split_table(f"{odd}/oai_envelopes.parquet", f"{scratch}/parts", 6)
+    src = f"{scratch}/env"
+    os.makedirs(src)
     target, ckpt = f"{scratch}/t", f"{scratch}/c"
-    # A first run that handles two files at a time; the second run restarts from its checkpoint.
-    harvest.upsert_current(spark, src, target, ckpt, max_files=2)
-    got = harvest.upsert_current(spark, src, target, ckpt, max_files=2)
+    names = sorted(os.listdir(parts))
+    # The stream stops after the first files; more files arrive; it restarts from its checkpoint.
+    for name in names[:3]:
+        shutil.copy(f"{parts}/{name}", src)
+    harvest.upsert_current(spark, src, target, ckpt, max_files=2, compact_every=2)
+    for name in names[3:]:
+        shutil.copy(f"{parts}/{name}", src)
+    got = harvest.upsert_current(spark, src, target, ckpt, max_files=1, compact_every=2)
     cols = ["oai_id", "datestamp", "set_spec", "title", "description"]
     assert rows(got, cols) == rows(dc_plans.upsert_latest(spark, odd), cols)
 
