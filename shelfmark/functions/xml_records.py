@@ -62,7 +62,38 @@ def _dc_elements(root):
     return out
 
 
-# ---------------------------------------------------------------- OAI record
+# ---------------------------------------------------------------- OAI record, natively
+# The fifteen elements of simple Dublin Core, in their standard order.
+DC_ELEMENTS = [
+    "title", "creator", "subject", "description", "publisher", "contributor", "date",
+    "type", "format", "identifier", "source", "language", "relation", "coverage", "rights",
+]
+
+DC_XML_SCHEMA = T.StructType([
+    T.StructField("header", T.StructType([
+        T.StructField("identifier", T.StringType()),
+        T.StructField("datestamp", T.StringType()),
+        T.StructField("_status", T.StringType()),
+    ])),
+    T.StructField("metadata", T.StructType([
+        T.StructField("dc", T.StructType([T.StructField(e, T.ArrayType(T.StringType())) for e in DC_ELEMENTS])),
+    ])),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+# Element names match by local name whatever the prefix; text keeps its spaces;
+# a document that is not well-formed keeps only its text in _corrupt_record.
+XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
+def dc_record_native(doc: Column) -> Column:
+    """Parse an OAI ``<record>`` inside the JVM: header fields and the 15 DC elements,
+    each as the array of its texts in document order ('' for an empty element)."""
+    return F.from_xml(doc, DC_XML_SCHEMA, XML_OPTIONS)
+
+
+# ---------------------------------------------------------------- OAI record, any element name
 DC_RECORD_SCHEMA = T.StructType([
     T.StructField("parse_error", T.StringType()),
     T.StructField("header_id", T.StringType()),

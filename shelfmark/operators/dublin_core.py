@@ -11,15 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import dc_record, set_doc
+from shelfmark.functions.xml_records import DC_ELEMENTS, dc_record, dc_record_native, set_doc
 from shelfmark.sources.tables import spread
 
-# The fifteen elements of simple Dublin Core, in their standard order.
-DC_ELEMENTS = [
-    "title", "creator", "subject", "description", "publisher", "contributor", "date",
-    "type", "format", "identifier", "source", "language", "relation", "coverage", "rights",
-]
-
 _OAI_DATESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z)?$"
 
 
@@ -49,12 +43,16 @@ def oai_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_OAI_DATESTAMP), parsed)
 
 
-def parse_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_records(envelopes: DataFrame, keep: list[str] | None = None, with_elements: bool = False) -> DataFrame:
     """Parse the record document of every record envelope.
 
-    Adds ``oai_id``, ``set_ids``, ``parse_error``, ``header_id``, ``datestamp_text``,
-    ``datestamp`` (timestamp or NULL), ``deleted`` and ``elements``, a map from
-    each DC child's local name to all its texts in document order.
+    Adds ``oai_id``, ``set_ids``, ``parse_error`` (NULL for a usable document),
+    ``header_id``, ``datestamp_text``, ``datestamp`` (timestamp or NULL),
+    ``deleted`` and ``dc``, a struct with the texts of each of the 15 DC
+    elements in document order. The parse runs inside the JVM.
+
+    ``with_elements`` also adds ``elements``: every DC child under any name,
+    from the Python parser (only where the document is usable).
     """
     keep = list(keep or [])
     records = spread(oai_records(envelopes))
@@ -62,28 +60,40 @@ def parse_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFr
         *keep, "set_spec", "endpoint", "harvested_at", "page_no",
         F.col("record.id").alias("oai_id"),
         F.col("record.set_ids").alias("set_ids"),
-        dc_record(F.col("record.document")).alias("p"),
+        F.col("record.document").alias("document"),
+        dc_record_native(F.col("record.document")).alias("p"),
     )
-    return parsed.select(
-        *keep, "set_spec", "endpoint", "harvested_at", "page_no", "oai_id", "set_ids",
-        F.col("p.parse_error").alias("parse_error"),
-        F.col("p.header_id").alias("header_id"),
-        F.col("p.datestamp").alias("datestamp_text"),
-        oai_timestamp(F.col("p.datestamp")).alias("datestamp"),
-        F.coalesce(F.col("p.deleted"), F.lit(False)).alias("deleted"),
-        F.map_from_entries(F.col("p.elements")).alias("elements"),
+    error = (F.when(F.col("document").isNull(), F.lit("document is NULL"))
+             .when(F.col("p").isNull() | F.col("p._corrupt_record").isNotNull(), F.lit("not well-formed XML")))
+    out = parsed.select(
+        *keep, "set_spec", "endpoint", "harvested_at", "page_no", "oai_id", "set_ids", "document",
+        error.alias("parse_error"),
+        F.when(error.isNull(), F.col("p.header.identifier")).alias("header_id"),
+        F.when(error.isNull(), F.col("p.header.datestamp")).alias("datestamp_text"),
+        F.when(error.isNull(), oai_timestamp(F.col("p.header.datestamp"))).alias("datestamp"),
+        F.coalesce(F.col("p.header._status") == F.lit("deleted"), F.lit(False)).alias("deleted"),
+        F.when(error.isNull(), F.col("p.metadata.dc")).alias("dc"),
     )
+    if with_elements:
+        parsed_any = dc_record(F.when(F.col("parse_error").isNull(), F.col("document")))
+        out = spread(out).withColumn("elements", F.map_from_entries(parsed_any["elements"]))
+    return out.drop("document")
+
+
+def dc_value(name: str, dc: Column | None = None) -> Column:
+    """Text of the last occurrence of a DC element; NULL when absent or empty."""
+    dc = F.col("dc") if dc is None else dc
+    return F.nullif(F.try_element_at(dc[name], F.lit(-1)), F.lit(""))
 
 
 def element_value(elements: Column, name: str) -> Column:
-    """Text of the last occurrence of an element; NULL when absent or empty."""
+    """Text of the last occurrence of an element in an element map; NULL when absent or empty."""
     return F.nullif(F.try_element_at(F.try_element_at(elements, F.lit(name)), F.lit(-1)), F.lit(""))
 
 
-def dc_columns(elements: Column | None = None) -> list[Column]:
+def dc_columns(dc: Column | None = None) -> list[Column]:
     """The fifteen DC columns: last occurrence wins, empty or absent is NULL."""
-    elements = F.col("elements") if elements is None else elements
-    return [element_value(elements, name).alias(name) for name in DC_ELEMENTS]
+    return [dc_value(name, dc).alias(name) for name in DC_ELEMENTS]
 
 
 def dc_table(parsed: DataFrame) -> DataFrame:
@@ -92,8 +102,10 @@ def dc_table(parsed: DataFrame) -> DataFrame:
 
 
 def element_arrays(parsed: DataFrame) -> DataFrame:
-    """Every DC element with all its repeated values, for usable documents."""
-    usable = parsed.where(F.col("parse_error").isNull() & F.col("oai_id").isNotNull())
+    """Every DC element with all its repeated values, for usable documents
+    (``parsed`` from ``parse_records(..., with_elements=True)``)."""
+    usable = parsed.where(F.col("parse_error").isNull() & F.col("oai_id").isNotNull()
+                          & F.col("elements").isNotNull())
     return usable.select("oai_id", F.col("elements").alias("elements"))
 
 
@@ -119,9 +131,8 @@ STATE_COLUMNS = ["oai_id", "datestamp", "harvested_at", "deleted", "set_spec", "
 def version_rows(parsed_versions: DataFrame) -> DataFrame:
     """Project versions onto the state columns (deleted versions carry no DC values)."""
     live = ~F.col("deleted")
-    cols = [F.when(live, element_value(F.col("elements"), n)).alias(n) for n in DC_ELEMENTS]
-    subjects = F.when(live, F.coalesce(F.try_element_at(F.col("elements"), F.lit("subject")),
-                                       F.array().cast("array<string>")))
+    cols = [F.when(live, dc_value(n)).alias(n) for n in DC_ELEMENTS]
+    subjects = F.when(live, F.coalesce(F.col("dc.subject"), F.array().cast("array<string>")))
     return parsed_versions.select(
         "oai_id", "datestamp", "harvested_at", "deleted", "set_spec", "set_ids", *cols,
         subjects.alias("subjects"),
@@ -182,17 +193,20 @@ def envelope_kind() -> Column:
 
 def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     """Classify every envelope and say why an invalid one is invalid."""
-    env = spread(envelopes).withColumn("kind", envelope_kind())
-    p = F.when(F.col("kind") == "record", dc_record(F.col("record.document")))
+    env = envelopes.withColumn("kind", envelope_kind())
+    p = F.when(F.col("kind") == "record", dc_record_native(F.col("record.document")))
     env = env.withColumn("p", p)
+    is_record = F.col("kind") == "record"
+    unusable = F.col("record.document").isNull() | F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()
     reason = (
         F.when(F.col("kind") == "invalid", F.lit("envelope does not hold exactly one of record, set, error"))
-        .when((F.col("kind") == "record") & F.col("record.id").isNull(), F.lit("record id is NULL"))
-        .when((F.col("kind") == "record") & F.col("p.parse_error").isNotNull(), F.col("p.parse_error"))
-        .when((F.col("kind") == "record") & (F.col("p.header_id").isNull()
-              | (F.col("p.header_id") != F.col("record.id"))),
+        .when(is_record & F.col("record.id").isNull(), F.lit("record id is NULL"))
+        .when(is_record & F.col("record.document").isNull(), F.lit("document is NULL"))
+        .when(is_record & unusable, F.lit("not well-formed XML"))
+        .when(is_record & (F.col("p.header.identifier").isNull()
+              | (F.col("p.header.identifier") != F.col("record.id"))),
               F.lit("header identifier differs from record id"))
-        .when((F.col("kind") == "record") & (F.coalesce(F.col("p.datestamp"), F.lit("")) == ""),
+        .when(is_record & (F.coalesce(F.col("p.header.datestamp"), F.lit("")) == ""),
               F.lit("header has no datestamp"))
         .when((F.col("kind") == "set") & F.col("set.id").isNull(), F.lit("set id is NULL"))
         .when((F.col("kind") == "error") & F.col("error.code").isNull(), F.lit("error code is NULL"))
@@ -204,7 +218,7 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         F.col("record.id").alias("oai_id"),
         "kind",
         valid.alias("valid"),
-        (valid & (F.col("kind") == "record") & F.coalesce(F.col("p.deleted"), F.lit(False))).alias("deleted"),
+        (valid & is_record & F.coalesce(F.col("p.header._status") == "deleted", F.lit(False))).alias("deleted"),
         "reason",
     )
 

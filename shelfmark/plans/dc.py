@@ -139,14 +139,13 @@ def selective_harvest(spark: SparkSession, folder: str,
     parsed = dc.parse_records(_envelopes(spark, folder))
     lo, hi = dc.oai_timestamp(F.lit(from_ts)), dc.oai_timestamp(F.lit(until_ts))
     v = dc.versions(parsed).where(F.col("datestamp").between(lo, hi))
-    cols = [F.when(~F.col("deleted"), dc.element_value(F.col("elements"), e)).alias(e)
-            for e in dc.DC_ELEMENTS]
+    cols = [F.when(~F.col("deleted"), dc.dc_value(e)).alias(e) for e in dc.DC_ELEMENTS]
     return v.select("oai_id", "datestamp", "deleted", *cols)
 
 
 def element_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Every DC element with all its repeated values."""
-    return dc.element_arrays(dc.parse_records(_envelopes(spark, folder)))
+    return dc.element_arrays(dc.parse_records(_envelopes(spark, folder), with_elements=True))
 
 
 def repeated_identifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +221,7 @@ def harvest_to_index(spark: SparkSession, folder: str, index=None, resource: str
     """
     base = run_dir(spark, "dc_index")
     index = index or FolderIndex(spark, f"{base}/index")
-    parsed = dc.parse_records(_envelopes(spark, folder))
+    parsed = dc.parse_records(_envelopes(spark, folder), with_elements=True)
     staged = write_stage(parsed.select("oai_id", "parse_error", "endpoint", "set_spec", "harvested_at",
                                        dc.dc_document_json(F.col("elements")).alias("doc")),
                          f"{base}/parsed")
@@ -230,7 +229,7 @@ def harvest_to_index(spark: SparkSession, folder: str, index=None, resource: str
         "endpoint", "set_spec", "harvested_at", "oai_id", F.lit("unusable_document").alias("code"),
         F.col("parse_error").alias("message"))
     errors.write.parquet(f"{base}/harvest_errors")
-    docs = staged.where(F.col("parse_error").isNull()).select("oai_id", "doc")
+    docs = staged.where(F.col("parse_error").isNull() & F.col("doc").isNotNull()).select("oai_id", "doc")
     index.append(docs, resource, source_col="doc")
     return docs
 

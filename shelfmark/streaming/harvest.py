@@ -20,7 +20,7 @@ def envelope_stream(spark: SparkSession, path: str, max_files: int | None = None
 
 def _version_rows(batch: DataFrame) -> DataFrame:
     parsed = dc.versions(dc.parse_records(batch))
-    cols = [F.when(~F.col("deleted"), dc.element_value(F.col("elements"), e)).alias(e) for e in dc.DC_ELEMENTS]
+    cols = [F.when(~F.col("deleted"), dc.dc_value(e)).alias(e) for e in dc.DC_ELEMENTS]
     return parsed.select("oai_id", "datestamp", "deleted", "harvested_at", *cols)
 
 
@@ -134,7 +134,8 @@ def hourly_table(spark: SparkSession, target: str) -> DataFrame:
 
 def dc_status(document) -> "F.Column":
     """True when a usable record document's header has status="deleted"."""
-    from shelfmark.functions.xml_records import dc_record
+    from shelfmark.functions.xml_records import dc_record_native
 
-    r = dc_record(document)
-    return F.when(r["parse_error"].isNull(), r["deleted"]).otherwise(F.lit(False))
+    r = dc_record_native(document)
+    usable = document.isNotNull() & r.isNotNull() & r["_corrupt_record"].isNull()
+    return F.coalesce(usable & (r["header"]["_status"] == "deleted"), F.lit(False))

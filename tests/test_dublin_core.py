@@ -149,3 +149,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def test_native_parse_equals_python_parser_on_odd_rows(spark, odd):
+    from shelfmark.functions.xml_records import DC_ELEMENTS
+
+    cols = ["oai_id"] + DC_ELEMENTS
+    got = sorted((tuple(r[c] for c in cols) + (r["parse_error"] is None,)
+                  for r in plans.harvest_dc_table(spark, odd).collect()), key=repr)
+    want = []
+    for e in pq.read_table(f"{odd}/oai_envelopes.parquet").to_pylist():
+        r = e["record"]
+        if r is None:
+            continue
+        p = parse_dc_record(r["document"])
+        el = {x["name"]: x["values"] for x in (p["elements"] or [])}
+        want.append(tuple([r["id"]] + [((el.get(k) or [None])[-1] or None) for k in DC_ELEMENTS])
+                    + (p["parse_error"] is None,))
+    assert got == sorted(want, key=repr)
