@@ -303,6 +303,55 @@ def marc_record(chunk: Column, ns_decls: Column) -> Column:
     return _marc_record_udf.asNondeterministic()(chunk, ns_decls)
 
 
+MARC_XML_SCHEMA = T.StructType([
+    T.StructField("record", T.StructType([
+        T.StructField("leader", T.StringType()),
+        T.StructField("controlfield", T.ArrayType(T.StructType([
+            T.StructField("_tag", T.StringType()), T.StructField("_VALUE", T.StringType())]))),
+        T.StructField("datafield", T.ArrayType(T.StructType([
+            T.StructField("_tag", T.StringType()), T.StructField("_ind1", T.StringType()),
+            T.StructField("_ind2", T.StringType()),
+            T.StructField("subfield", T.ArrayType(T.StructType([
+                T.StructField("_code", T.StringType()), T.StructField("_VALUE", T.StringType())])))]))),
+    ])),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+
+def _bound_namespace(chunk: Column, ns_decls: Column) -> Column:
+    """Namespace URI bound to the prefix of the chunk's root element: from its own
+    start tag, else from the file root's declarations."""
+    prefix = F.regexp_extract(chunk, r"^<(?:([A-Za-z_][\w.\-]*):)?record", 1)
+    attr = F.when(prefix == "", F.lit("xmlns")).otherwise(F.concat(F.lit("xmlns:"), prefix))
+    pattern = F.concat(F.lit("\\Q"), attr, F.lit("\\E\\s*=\\s*[\"']([^\"']*)[\"']"))
+    scope = F.concat(F.regexp_extract(chunk, r"^<[^>]*>", 0), F.lit(" "), F.coalesce(ns_decls, F.lit("")))
+    return F.call_function("regexp_extract", scope, pattern, F.lit(1))
+
+
+def marc_record_native(chunk: Column, ns_decls: Column) -> Column:
+    """Parse one MARCXML record inside the JVM into the same struct as ``marc_record``.
+
+    Control fields come before data fields, as MARCXML lays them out.
+    """
+    wrapped = F.concat(F.lit("<shelfmark-wrap "), F.coalesce(ns_decls, F.lit("")), F.lit(">"), chunk,
+                       F.lit("</shelfmark-wrap>"))
+    x = F.from_xml(wrapped, MARC_XML_SCHEMA, XML_OPTIONS)
+    rec = x["record"]
+    control = F.transform(F.coalesce(rec["controlfield"], F.array()), lambda c: F.struct(
+        c["_tag"].alias("tag"), F.lit(True).alias("control"), F.coalesce(c["_VALUE"], F.lit("")).alias("value"),
+        F.lit(None).cast("string").alias("ind1"), F.lit(None).cast("string").alias("ind2"),
+        F.lit(None).cast(T.ArrayType(MARC_SUBFIELD)).alias("subfields")))
+    data = F.transform(F.coalesce(rec["datafield"], F.array()), lambda d: F.struct(
+        d["_tag"].alias("tag"), F.lit(False).alias("control"), F.lit(None).cast("string").alias("value"),
+        d["_ind1"].alias("ind1"), d["_ind2"].alias("ind2"),
+        F.transform(F.coalesce(d["subfield"], F.array()), lambda sf: F.struct(
+            sf["_code"].alias("code"), F.coalesce(sf["_VALUE"], F.lit("")).alias("value"))).alias("subfields")))
+    ok = chunk.isNotNull() & x["_corrupt_record"].isNull() & rec.isNotNull()
+    return F.struct(ok.alias("ok"), (ok & (_bound_namespace(chunk, ns_decls) == F.lit(MARC_NS))).alias("marc"),
+                    F.when(ok, F.coalesce(rec["leader"], F.lit(""))).alias("leader"),
+                    F.when(ok, F.concat(control, data)).alias("fields"))
+
+
 def is_well_formed(text: str | None) -> bool | None:
     if text is None:
         return None

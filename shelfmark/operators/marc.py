@@ -2,8 +2,9 @@
 
 Export files are decoded with invalid UTF-8 replaced by U+FFFD and cut into
 record elements inside the JVM. The records are then spread over the cluster
-— one export may hold a third of the catalogue — and each is parsed into its
-leader and ordered fields. Titles, subjects, notes, JSON and validation flags
+— one export may hold a third of the catalogue — and each is parsed with
+``from_xml`` into its leader and ordered fields. Only the small remainder of
+each file outside its records goes through a Python well-formedness check. Titles, subjects, notes, JSON and validation flags
 are higher-order column expressions over those fields.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
-from shelfmark.functions.xml_records import marc_record, well_formed
+from shelfmark.functions.xml_records import marc_record_native, well_formed
 
 # A record element with any namespace prefix, through its closing tag.
 RECORD_ELEMENT = r"(?s)<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?>.*?</(?:[A-Za-z_][\w.\-]*:)?record\s*>"
@@ -63,7 +64,7 @@ def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFram
     chunks = chunks.repartition(n, "path", "pos")
     parsed = chunks.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("position"),
                            (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
-                           marc_record(F.col("chunk"), F.col("ns_decls")).alias("p"))
+                           marc_record_native(F.col("chunk"), F.col("ns_decls")).alias("p"))
     return parsed
 
 

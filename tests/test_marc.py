@@ -133,3 +133,15 @@ def test_spec_extraction_keeps_repeats(spark):
     assert parsed[0]["leader"] == "00000nam a2200000 a 4500"
     assert parsed[0]["fields"][0] == {"001": "0099"}
     assert parsed[0]["fields"][1]["245"]["subfields"][1] == {"b": "a reader's guide /"}
+
+
+def test_native_record_parse_equals_python_parser(spark, sf01):
+    from shelfmark.functions.xml_records import marc_record, marc_record_native
+    from shelfmark.sources.tables import read_table
+
+    dec = m.decode_exports(m.select_exports(read_table(spark, sf01, "marc_files")))
+    chunks = dec.select("ns_decls", F.explode("chunks").alias("chunk"))
+    both = chunks.select(marc_record(F.col("chunk"), F.col("ns_decls")).alias("a"),
+                         marc_record_native(F.col("chunk"), F.col("ns_decls")).alias("b"))
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    assert both.count() > 0
