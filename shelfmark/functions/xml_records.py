@@ -87,6 +87,16 @@ XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "m
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def parsed_once(parsed: Column) -> Column:
+    """Wrap a parse so it is computed once per row.
+
+    The optimizer may copy an expression into every filter and projection that
+    reads its fields; producing the value from a one-element generator makes it
+    a column of its own that later operators only reference.
+    """
+    return F.explode(F.array(parsed))
+
+
 def dc_record_native(doc: Column) -> Column:
     """Parse an OAI ``<record>`` inside the JVM: header fields and the 15 DC elements,
     each as the array of its texts in document order ('' for an empty element)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import DC_ELEMENTS, dc_record, dc_record_native, set_doc
+from shelfmark.functions.xml_records import DC_ELEMENTS, dc_record, dc_record_native, parsed_once, set_doc
 from shelfmark.sources.tables import spread
 
 _OAI_DATESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z)?$"
@@ -61,7 +61,7 @@ def parse_records(envelopes: DataFrame, keep: list[str] | None = None, with_elem
         F.col("record.id").alias("oai_id"),
         F.col("record.set_ids").alias("set_ids"),
         F.col("record.document").alias("document"),
-        dc_record_native(F.col("record.document")).alias("p"),
+        parsed_once(dc_record_native(F.col("record.document"))).alias("p"),
     )
     error = (F.when(F.col("document").isNull(), F.lit("document is NULL"))
              .when(F.col("p").isNull() | F.col("p._corrupt_record").isNotNull(), F.lit("not well-formed XML")))
@@ -195,7 +195,7 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     """Classify every envelope and say why an invalid one is invalid."""
     env = envelopes.withColumn("kind", envelope_kind())
     p = F.when(F.col("kind") == "record", dc_record_native(F.col("record.document")))
-    env = env.withColumn("p", p)
+    env = env.select("*", parsed_once(p).alias("p"))
     is_record = F.col("kind") == "record"
     unusable = F.col("record.document").isNull() | F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()
     reason = (

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
-from shelfmark.functions.xml_records import marc_record_native, well_formed
+from shelfmark.functions.xml_records import marc_record_native, parsed_once, well_formed
 
 # A record element with any namespace prefix, through its closing tag.
 RECORD_ELEMENT = r"(?s)<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?>.*?</(?:[A-Za-z_][\w.\-]*:)?record\s*>"
@@ -64,7 +64,7 @@ def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFram
     chunks = chunks.repartition(n, "path", "pos")
     parsed = chunks.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("position"),
                            (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
-                           marc_record_native(F.col("chunk"), F.col("ns_decls")).alias("p"))
+                           parsed_once(marc_record_native(F.col("chunk"), F.col("ns_decls"))).alias("p"))
     return parsed
 
 
