@@ -8,7 +8,7 @@ status is the answer. Everything is computed with one shuffle on the URL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.html_text import html_page
@@ -24,26 +24,32 @@ DESCRIPTION_BOOST = 9
 
 
 def fetch_outcomes(log: DataFrame, max_attempts: int = 6) -> DataFrame:
-    """Per URL of the log: the answer (status, content), attempts and fetch times."""
-    by_url = log.repartition("url")
-    latest = Window.partitionBy("url", "attempt").orderBy(F.col("fetched_at").desc())
-    kept = by_url.where(F.col("attempt").between(1, max_attempts)).withColumn(
-        "rn", F.row_number().over(latest)).where(F.col("rn") == 1)
-    answer = F.min(F.when(F.col("status").isNotNull(), F.struct("attempt", "status", "content")))
-    last_error = F.max_by(F.col("error"), F.col("attempt"))
-    per_url = kept.groupBy("url").agg(answer.alias("a"), last_error.alias("last_error"))
-    times = by_url.groupBy("url").agg(
-        F.count_distinct("attempt").alias("attempts"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"))
-    out = times.join(per_url, "url", "left")
+    """Per URL of the log: the answer (status, content), attempts and fetch times.
+
+    Two hash aggregates with map-side combining: per (url, attempt) the latest
+    row, then per URL the first attempt with a status. Repeated log rows of a
+    URL are reduced before they are shuffled, so a URL logged very often does
+    not gather in one task.
+    """
+    per_attempt = log.groupBy("url", "attempt").agg(
+        F.max(F.struct("fetched_at", "status", "content", "error")).alias("last"),
+        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+    in_range = F.col("attempt").between(1, max_attempts)
+    answered = in_range & F.col("last.status").isNotNull()
+    per_url = per_attempt.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("first_at").alias("first_fetched_at"),
+        F.max("last_at").alias("last_fetched_at"),
+        F.min(F.when(answered, F.struct("attempt", F.col("last.status").alias("status"),
+                                        F.col("last.content").alias("content")))).alias("a"),
+        F.max(F.when(in_range, F.struct("attempt", F.col("last.error").alias("error")))).alias("e"))
     failed = F.col("a").isNull()
-    return out.select(
+    return per_url.select(
         "url", "attempts", "first_fetched_at", "last_fetched_at",
         F.col("a.status").alias("status"),
         F.when(F.col("a.status") == 200, F.col("a.content")).alias("content"),
         F.when(failed, F.concat(F.lit("no answer after all attempts: "),
-                                F.coalesce(F.col("last_error"), F.lit("connection failed")))).alias("error"),
+                                F.coalesce(F.col("e.error"), F.lit("connection failed")))).alias("error"),
     )
 
 

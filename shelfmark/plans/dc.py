@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.xml_records import dc_record_native, parsed_once
 from shelfmark.operators import dublin_core as dc
 from shelfmark.operators.joins import join_small
 from shelfmark.operators.sinks import FolderIndex, VersionedTable, write_stage
 from shelfmark.operators.similarity import near_duplicate_pairs
 from shelfmark.session import run_dir
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import read_table, spread
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,21 +166,21 @@ def repeated_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def harvest_stats_by_target(spark: SparkSession, folder: str) -> DataFrame:
-    """What was harvested for every configured target."""
+    """What was harvested for every configured target, from one scan of the envelopes."""
     targets = read_table(spark, folder, "harvest_targets")
-    env = _envelopes(spark, folder)
-    rec = dc.parse_records(env)
-    rec_stats = rec.groupBy("endpoint", "set_spec").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("oai_id").alias("distinct_ids"),
-        F.count(F.when(F.col("parse_error").isNull() & F.col("deleted"), True)).alias("deleted"),
-    )
-    env_stats = env.groupBy("endpoint", "set_spec").agg(
+    env = spread(_envelopes(spark, folder))
+    doc = F.col("record.document")
+    p = parsed_once(F.when(doc.isNotNull(), dc_record_native(doc)))
+    deleted = doc.isNotNull() & F.col("p._corrupt_record").isNull() & (F.col("p.header._status") == "deleted")
+    stats = env.select("endpoint", "set_spec", "harvested_at", "record", "error", p.alias("p")).groupBy(
+        "endpoint", "set_spec").agg(
         F.count(F.lit(1)).alias("envelopes"),
+        F.count(F.col("record")).alias("records"),
+        F.count_distinct(F.col("record.id")).alias("distinct_ids"),
+        F.count(F.when(deleted, True)).alias("deleted"),
         F.count(F.col("error")).alias("errors"),
         F.max("harvested_at").alias("last_harvested_at"),
     )
-    stats = env_stats.join(rec_stats, ["endpoint", "set_spec"], "left")
     out = targets.join(stats, ["endpoint", "set_spec"], "left")
     zero = F.lit(0).cast("bigint")
     return out.select(

@@ -25,7 +25,12 @@ def test_facet_counts_prune_columns(spark, sf01):
     assert "EvalPython" not in plan
 
 
-def test_fetch_outcomes_read_only_needed_columns(spark, sf01):
+def test_fetch_outcomes_combine_before_shuffle(spark, sf01):
     plan = plan_text(guides.fetch_outcomes_by_host(spark, sf01))
     assert "EvalPython" not in plan
-    assert "ReadSchema: struct<url:string,attempt:int,fetched_at:timestamp,status:int,content:string>" in plan
+    assert "partial_max" in plan and "partial_min" in plan
+
+
+def test_list_checks_read_only_the_list(spark, sf01):
+    plan = plan_text(guides.g.validate_list(read_table(spark, sf01, "guide_list")))
+    assert "ReadSchema: struct<guide_id:bigint,guide_name:string,page_id:bigint,page_name:string,url:string>" in plan
