@@ -191,8 +191,15 @@ def envelope_kind() -> Column:
             .otherwise("invalid"))
 
 
+CHECK_COLUMNS = ["set_spec", "endpoint", "harvested_at", "oai_id", "kind", "valid", "deleted", "reason"]
+
+
 def validate_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Classify every envelope and say why an invalid one is invalid."""
+    """Classify every envelope and say why an invalid one is invalid.
+
+    The envelope's own columns are kept beside the check columns, so valid
+    envelopes can go on to the DC stage and invalid ones to quarantine.
+    """
     env = envelopes.withColumn("kind", envelope_kind())
     p = F.when(F.col("kind") == "record", dc_record_native(F.col("record.document")))
     env = env.select("*", parsed_once(p).alias("p"))
@@ -214,7 +221,7 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     env = env.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     return env.select(
-        "set_spec", "endpoint", "harvested_at",
+        "set_spec", "endpoint", "harvested_at", "page_no", "record", "set", "error",
         F.col("record.id").alias("oai_id"),
         "kind",
         valid.alias("valid"),

@@ -11,7 +11,7 @@ from shelfmark.operators.joins import join_small
 from shelfmark.operators.sinks import FolderIndex, VersionedTable, write_stage
 from shelfmark.operators.similarity import near_duplicate_pairs
 from shelfmark.session import run_dir
-from shelfmark.sources.tables import read_table, spread
+from shelfmark.sources.tables import ENVELOPE_SCHEMA, read_table, spread
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,8 +270,10 @@ def error_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def envelope_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify every envelope; invalid ones go to a quarantine table."""
+    """Classify every envelope: invalid ones go to a quarantine table, valid ones
+    to the envelope table the DC stage reads."""
     out = run_dir(spark, "envelope_validation")
     checked = write_stage(dc.validate_envelopes(_envelopes(spark, folder)), f"{out}/checked")
     checked.where(~F.col("valid")).write.parquet(f"{out}/quarantine")
-    return checked
+    checked.where(F.col("valid")).select(*ENVELOPE_SCHEMA.fieldNames()).write.parquet(f"{out}/valid_envelopes")
+    return checked.select(*dc.CHECK_COLUMNS)
