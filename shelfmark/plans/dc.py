@@ -46,20 +46,23 @@ def merge_current_table(spark: SparkSession, parsed: DataFrame, table: Versioned
     return table.commit(dc.merge_state(table.read(), incoming))
 
 
-def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """State of the current table after merging every envelope: winners and tombstones."""
-    table = VersionedTable(spark, run_dir(spark, "dc_current"))
+def current_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """State of the current table after merging every envelope: winners and tombstones.
+
+    ``target`` names an existing table to merge into; by default a new one is made.
+    """
+    table = VersionedTable(spark, target or run_dir(spark, "dc_current"))
     return merge_current_table(spark, dc.parse_records(_envelopes(spark, folder)), table)
 
 
-def current_records(spark: SparkSession, folder: str) -> DataFrame:
+def current_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The current DC table with its extra ``subjects`` column (all subject values)."""
-    return dc.current_records(current_state(spark, folder))
+    return dc.current_records(current_state(spark, folder, target))
 
 
-def upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Current DC table: newest datestamp per identifier wins, deletions remove."""
-    return current_records(spark, folder).select(*dc.CURRENT_COLUMNS)
+    return current_records(spark, folder, target).select(*dc.CURRENT_COLUMNS)
 
 
 def field_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,17 +90,20 @@ def merge_bibs(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(winner).select("id", "w.*").select(*BIB_STATE)
 
 
-def current_bibs(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalogue: one row per id from the newest export, deletions removed."""
+def current_bibs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The current catalogue: one row per id from the newest export, deletions removed.
+
+    ``target`` names an existing bib table to merge into; by default a new one is made.
+    """
     bibs = bib_table(spark, folder).where(F.col("id").isNotNull())
     incoming = bibs.withColumn("deleted", m.is_deleted(F.col("leader")))
-    table = VersionedTable(spark, run_dir(spark, "marc_current"))
+    table = VersionedTable(spark, target or run_dir(spark, "marc_current"))
     state = table.commit(merge_bibs(table.read(), incoming))
     return state.where(~F.col("deleted"))
 
 
-def bib_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return current_bibs(spark, folder).select("id", "path", "titles", "subjects", "notes", "allTextArray")
+def bib_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return current_bibs(spark, folder, target).select("id", "path", "titles", "subjects", "notes", "allTextArray")
 
 
 def from_json_fields(spark: SparkSession, folder: str) -> DataFrame:

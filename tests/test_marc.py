@@ -145,3 +145,20 @@ def test_native_record_parse_equals_python_parser(spark, sf01):
                          marc_record_native(F.col("chunk"), F.col("ns_decls")).alias("b"))
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert both.count() > 0
+
+
+def test_bib_upsert_reruns_and_order(spark, sf01, scratch):
+    cols = ["id", "path", "titles", "subjects", "notes"]
+    first = {tuple(str(r[c]) for c in cols) for r in plans.bib_upsert(spark, sf01, f"{scratch}/bibs").collect()}
+    again = {tuple(str(r[c]) for c in cols) for r in plans.bib_upsert(spark, sf01, f"{scratch}/bibs").collect()}
+    assert first == again
+    ids = [r[0] for r in first]
+    assert len(ids) == len(set(ids))
+    files = spark.read.parquet(f"{sf01}/marc_files.parquet")
+    bibs = m.bib_rows(m.load_records(files, f"{scratch}/stage")[0]).where("id IS NOT NULL").withColumn(
+        "deleted", m.is_deleted(F.col("leader")))
+    newest = bibs.agg(F.max("modified_at")).first()[0]
+    # The newest export arrives first, the older ones later.
+    part_a, part_b = bibs.where(F.col("modified_at") == newest), bibs.where(F.col("modified_at") != newest)
+    merged = plans.merge_bibs(plans.merge_bibs(None, part_a), part_b).where("NOT deleted")
+    assert {tuple(str(r[c]) for c in cols) for r in merged.collect()} == first
