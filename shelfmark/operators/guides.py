@@ -164,3 +164,18 @@ def fetch_live(urls: DataFrame, transport=None, max_attempts: int = 6, pause: fl
             yield pd.DataFrame(rows, columns=["url", "status", "content", "error"])
 
     return spread_by_host.mapInPandas(run, "url string, status int, content string, error string")
+
+
+def duplicate_word_pages(page_rows: DataFrame) -> DataFrame:
+    """Groups of distinct page ids whose words are identical (NULL and '' skipped).
+
+    Pages are grouped by a SHA-256 digest of their words, so the shuffle moves
+    digests rather than page texts.
+    """
+    rows = page_rows.where(F.col("words").isNotNull() & (F.col("words") != ""))
+    keyed = rows.select(F.sha2(F.col("words"), 256).alias("k"), "page_id").distinct()
+    groups = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > 1)
+    shared = keyed.join(groups, "k", "left_semi")
+    out = shared.groupBy("k").agg(F.array_sort(F.collect_list("page_id")).alias("page_ids"),
+                                  F.count(F.lit(1)).alias("pages"))
+    return out.select(F.get(F.col("page_ids"), 0).alias("first_page_id"), "page_ids", "pages")

@@ -193,3 +193,13 @@ def load_records(files: DataFrame, stage: str, folder: str = "marc/exports/") ->
 
 def is_deleted(leader: Column) -> Column:
     return F.substring(leader, 6, 1) == F.lit("d")
+
+
+def shared_titles(bibs: DataFrame) -> DataFrame:
+    """Normalised first titles held by at least two ids, with the ids sorted."""
+    key = F.trim(F.regexp_replace(F.get(F.col("titles"), 0), r"(?U)\s+", " "))
+    keyed = bibs.select(key.alias("title_key"), "id").where(F.col("title_key") != "")
+    counts = keyed.groupBy("title_key").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 1)
+    shared = keyed.join(counts, "title_key", "left_semi")
+    return shared.groupBy("title_key").agg(F.array_sort(F.collect_list("id")).alias("ids"),
+                                           F.count(F.lit(1)).alias("records"))

@@ -186,10 +186,4 @@ def topic_top_pages(spark: SparkSession, folder: str, per_topic: int = 10) -> Da
 
 def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages with identical extracted words under different page ids."""
-    rows = page_text(spark, folder).where(F.col("words").isNotNull() & (F.col("words") != ""))
-    keyed = rows.select(F.sha2(F.col("words"), 256).alias("k"), "page_id").distinct()
-    groups = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > 1)
-    shared = keyed.join(groups, "k", "left_semi")
-    out = shared.groupBy("k").agg(F.array_sort(F.collect_list("page_id")).alias("page_ids"),
-                                  F.count(F.lit(1)).alias("pages"))
-    return out.select(F.get(F.col("page_ids"), 0).alias("first_page_id"), "page_ids", "pages")
+    return g.duplicate_word_pages(page_text(spark, folder))

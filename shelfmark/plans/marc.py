@@ -159,13 +159,7 @@ def subject_counts(spark: SparkSession, folder: str, top: int = 200) -> DataFram
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Current records sharing a normalised title."""
-    cur = current_bibs(spark, folder)
-    key = F.trim(F.regexp_replace(F.get(F.col("titles"), 0), r"(?U)\s+", " "))
-    keyed = cur.select(key.alias("title_key"), "id").where(F.col("title_key") != "")
-    counts = keyed.groupBy("title_key").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 1)
-    shared = keyed.join(counts, "title_key", "left_semi")
-    return shared.groupBy("title_key").agg(F.array_sort(F.collect_list("id")).alias("ids"),
-                                           F.count(F.lit(1)).alias("records"))
+    return m.shared_titles(current_bibs(spark, folder))
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:

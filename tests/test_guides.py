@@ -92,3 +92,10 @@ def test_page_words_example(spark):
                                "s string, d string, h string, m string")
     words = df.select(g.page_words(F.col("s"), F.col("d"), F.col("h"), F.col("m")).alias("w")).first()["w"]
     assert words == " ".join(["Art"] * 19 + ["Old maps"] * 9) + " IntroCaf hours daily"
+
+
+def test_duplicate_word_pages(spark):
+    rows = spark.createDataFrame([(1, "a b"), (2, "a b"), (2, "a b"), (3, "a  b"), (4, ""), (5, None), (6, ""), (7, "c")],
+                                 "page_id long, words string")
+    got = [(r["first_page_id"], r["page_ids"], r["pages"]) for r in g.duplicate_word_pages(rows).collect()]
+    assert got == [(1, [1, 2], 2)]

@@ -162,3 +162,10 @@ def test_bib_upsert_reruns_and_order(spark, sf01, scratch):
     part_a, part_b = bibs.where(F.col("modified_at") == newest), bibs.where(F.col("modified_at") != newest)
     merged = plans.merge_bibs(plans.merge_bibs(None, part_a), part_b).where("NOT deleted")
     assert {tuple(str(r[c]) for c in cols) for r in merged.collect()} == first
+
+
+def test_shared_titles(spark):
+    rows = spark.createDataFrame([("b", ["maps  of x "]), ("a", ["maps of x"]), ("c", [""]), ("d", [""]), ("e", ["other"])],
+                                 "id string, titles array<string>")
+    got = [(r["title_key"], r["ids"], r["records"]) for r in m.shared_titles(rows).collect()]
+    assert got == [("maps of x", ["a", "b"], 2)]
