@@ -16,6 +16,7 @@ from shelfmark.functions.text import (
     GUIDE_STOP_WORDS, collapse_whitespace, field_boost, letters_only, remove_stop_words,
     tokenize_whitespace,
 )
+from shelfmark.session import parallelism
 from shelfmark.sources.tables import spread
 
 LIST_COLUMNS = ["guide_id", "guide_name", "page_id", "page_name", "url"]
@@ -152,7 +153,7 @@ def fetch_live(urls: DataFrame, transport=None, max_attempts: int = 6, pause: fl
     from shelfmark.sources.http import default_transport, fetch_with_retries
 
     transport = transport or default_transport
-    n = partitions or urls.sparkSession.sparkContext.defaultParallelism
+    n = partitions or parallelism(urls.sparkSession)
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     spread_by_host = distinct.repartition(n, raw_host(F.col("url")), F.col("url"))
 

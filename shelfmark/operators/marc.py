@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
 from shelfmark.functions.xml_records import marc_record_native, parsed_once, well_formed
+from shelfmark.session import parallelism
 
 # A record element with any namespace prefix, through its closing tag.
 RECORD_ELEMENT = r"(?s)<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?>.*?</(?:[A-Za-z_][\w.\-]*:)?record\s*>"
@@ -58,7 +59,7 @@ def decode_exports(files: DataFrame) -> DataFrame:
 def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per record element, with its parse, and per-file well-formedness."""
     spark = decoded.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = partitions or parallelism(spark)
     chunks = decoded.select("path", "modified_at", "ns_decls",
                             F.posexplode("chunks").alias("pos", "chunk"))
     chunks = chunks.repartition(n, "path", "pos")

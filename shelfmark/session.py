@@ -38,7 +38,26 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks that run at once: the context's default parallelism, or the
+    shuffle partition count where the context is not reachable (Spark Connect)."""
+    try:
+        return max(spark.sparkContext.defaultParallelism, 1)
+    except Exception:
+        return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return str(spark.conf.get("spark.master", "")).startswith("local")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -49,12 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="shelfmark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(base)
+    except Exception:
+        pass
     return base
 
 

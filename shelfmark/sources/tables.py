@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfmark.session import table_path
+from shelfmark.session import parallelism, table_path
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("set_spec", T.StringType()),
@@ -95,8 +95,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     so large scans pay no extra shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = min_partitions or parallelism(spark)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
