@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.xml_records import list_records
 from shelfmark.operators.dublin_core import oai_timestamp
 from shelfmark.operators.sinks import VersionedTable
+from shelfmark.session import ensure_checkpoint_dir
 
 CURSOR_COLUMNS = ["start_id", "endpoint", "set_spec", "page_id", "depth", "token", "complete_list_size",
                   "records", "status"]
@@ -169,6 +170,7 @@ def reach_by_doubling(good: DataFrame) -> DataFrame:
     small joins. A round that adds no page ends the walk for every list; a
     cycle just stops adding pages.
     """
+    ensure_checkpoint_dir(good.sparkSession)
     jump = successors(good)
     reach = good.where(F.col("request_token").isNull()).select(
         F.col("page_id").alias("start_id"), "page_id", F.lit(0).cast("long").alias("d"))
