@@ -338,14 +338,19 @@ def _bound_namespace(chunk: Column, ns_decls: Column) -> Column:
     return F.call_function("regexp_extract", scope, pattern, F.lit(1))
 
 
-def marc_record_native(chunk: Column, ns_decls: Column) -> Column:
-    """Parse one MARCXML record inside the JVM into the same struct as ``marc_record``.
+def marc_xml(chunk: Column, ns_decls: Column) -> Column:
+    """``from_xml`` of one record element, wrapped in the file root's declarations."""
+    wrapped = F.concat(F.lit("<shelfmark-wrap "), F.coalesce(ns_decls, F.lit("")), F.lit(">"), chunk,
+                       F.lit("</shelfmark-wrap>"))
+    return F.from_xml(wrapped, MARC_XML_SCHEMA, XML_OPTIONS)
+
+
+def marc_fields(x: Column, chunk: Column, ns_decls: Column) -> Column:
+    """The struct of ``marc_record`` from a ``marc_xml`` parse (read it from a column,
+    so the parse itself runs once).
 
     Control fields come before data fields, as MARCXML lays them out.
     """
-    wrapped = F.concat(F.lit("<shelfmark-wrap "), F.coalesce(ns_decls, F.lit("")), F.lit(">"), chunk,
-                       F.lit("</shelfmark-wrap>"))
-    x = F.from_xml(wrapped, MARC_XML_SCHEMA, XML_OPTIONS)
     rec = x["record"]
     control = F.transform(F.coalesce(rec["controlfield"], F.array()), lambda c: F.struct(
         c["_tag"].alias("tag"), F.lit(True).alias("control"), F.coalesce(c["_VALUE"], F.lit("")).alias("value"),
@@ -362,6 +367,11 @@ def marc_record_native(chunk: Column, ns_decls: Column) -> Column:
                     F.when(ok, F.concat(control, data)).alias("fields"))
 
 
+def marc_record_native(chunk: Column, ns_decls: Column) -> Column:
+    """Parse one MARCXML record inside the JVM into the same struct as ``marc_record``."""
+    return marc_fields(marc_xml(chunk, ns_decls), chunk, ns_decls)
+
+
 def is_well_formed(text: str | None) -> bool | None:
     if text is None:
         return None

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
-from shelfmark.functions.xml_records import marc_record_native, parsed_once, well_formed
+from shelfmark.functions.xml_records import marc_fields, marc_xml, parsed_once, well_formed
 from shelfmark.session import parallelism
 
 # A record element with any namespace prefix, through its closing tag.
@@ -63,10 +63,11 @@ def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFram
     chunks = decoded.select("path", "modified_at", "ns_decls",
                             F.posexplode("chunks").alias("pos", "chunk"))
     chunks = chunks.repartition(n, "path", "pos")
-    parsed = chunks.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("position"),
-                           (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
-                           parsed_once(marc_record_native(F.col("chunk"), F.col("ns_decls"))).alias("p"))
-    return parsed
+    raw = chunks.select("path", "modified_at", "pos", "chunk", "ns_decls",
+                        parsed_once(marc_xml(F.col("chunk"), F.col("ns_decls"))).alias("x"))
+    return raw.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("position"),
+                      (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
+                      marc_fields(F.col("x"), F.col("chunk"), F.col("ns_decls")).alias("p"))
 
 
 def file_status(decoded: DataFrame, parsed: DataFrame) -> DataFrame:

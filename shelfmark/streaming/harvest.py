@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.xml_records import dc_record_native, parsed_once
 from shelfmark.operators import dublin_core as dc
 from shelfmark.operators.sinks import VersionedTable
 from shelfmark.sources.tables import ENVELOPE_SCHEMA
@@ -108,10 +109,13 @@ def set_hourly(spark: SparkSession, source: str, target: str, checkpoint: str,
     """
     stream = envelope_stream(spark, source, max_files)
     is_record = F.col("record").isNotNull()
-    p = F.when(is_record, dc_status(F.col("record.document")))
+    doc = F.col("record.document")
+    parsed = stream.select("*", parsed_once(F.when(doc.isNotNull(), dc_record_native(doc))).alias("x"))
+    deleted = F.coalesce(doc.isNotNull() & F.col("x._corrupt_record").isNull()
+                         & (F.col("x.header._status") == "deleted"), F.lit(False))
     hour = F.lit(3_600_000_000)
     window_start = F.timestamp_micros(F.floor(F.unix_micros("harvested_at") / hour) * hour)
-    counted = stream.withColumn("del", p).groupBy("set_spec", window_start.alias("window_start")).agg(
+    counted = parsed.withColumn("del", deleted).groupBy("set_spec", window_start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.count(F.when(is_record, True)).alias("records"),
         F.count(F.when(F.col("del"), True)).alias("deleted"),
@@ -130,12 +134,3 @@ def hourly_table(spark: SparkSession, target: str) -> DataFrame:
                    "deleted bigint, errors bigint, epoch long")
     return latest_per_key(log, ["set_spec", "window_start"], ["epoch"]).select(
         "set_spec", "window_start", "envelopes", "records", "deleted", "errors")
-
-
-def dc_status(document) -> "F.Column":
-    """True when a usable record document's header has status="deleted"."""
-    from shelfmark.functions.xml_records import dc_record_native
-
-    r = dc_record_native(document)
-    usable = document.isNotNull() & r.isNotNull() & r["_corrupt_record"].isNull()
-    return F.coalesce(usable & (r["header"]["_status"] == "deleted"), F.lit(False))
