@@ -57,3 +57,49 @@ def test_fetch_stream_matches_sql(spark, odd, scratch):
     got = fetch_log.follow_fetch_log(spark, src, f"{scratch}/f", f"{scratch}/fc", max_files=1)
     cols = ["url", "attempts", "status", "succeeded"]
     assert {tuple(r[c] for c in cols) for r in got.collect()} == as_set(oracle(odd, "fetch_log_outcomes.sql"), cols)
+
+
+def test_marc_folder_stream_loads_each_file_once(spark, scratch):
+    import os
+
+    from shelfmark.streaming.marc_folder import load_folder_stream
+    from tests.test_marc import M1, M2, collection
+
+    folder = f"{scratch}/exports"
+    os.makedirs(f"{folder}/archive")
+
+    def put(name, body, stamp):
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(body)
+        os.utime(f"{folder}/{name}", (stamp, stamp))
+
+    put("a.xml", collection([M1, M2]).encode(), 1_700_000_000)
+    put("notes.txt", b"not a catalogue", 1_700_000_001)
+    put("archive/old.xml", collection([M2]).encode(), 1_700_000_002)
+    target, ckpt = f"{scratch}/bibs", f"{scratch}/ckpt"
+    first = load_folder_stream(spark, folder, target, ckpt, max_files=1, path_prefix="marc/exports/")
+    assert first.count() == 2
+    # A new export and a cut-off file arrive; the restarted stream reads only them.
+    put("b.xml", collection([M1], prefixed=True).encode(), 1_700_000_100)
+    put("cut.xml", collection([M1, M2]).encode()[:-40], 1_700_000_200)
+    rows = load_folder_stream(spark, folder, target, ckpt, max_files=1, path_prefix="marc/exports/").collect()
+    keys = sorted((r["path"], r["position"]) for r in rows)
+    assert keys == [("marc/exports/a.xml", 1), ("marc/exports/a.xml", 2), ("marc/exports/b.xml", 1)]
+
+
+def test_ingest_stream_restart_equals_batch(spark, odd, scratch):
+    import os
+    import shutil
+
+    parts = split_table(f"{odd}/oai_envelopes.parquet", f"{scratch}/parts", 4)
+    src = f"{scratch}/env"
+    os.makedirs(src)
+    names = sorted(os.listdir(parts))
+    shutil.copy(f"{parts}/{names[0]}", src)
+    harvest.ingest_versions(spark, src, f"{scratch}/v", f"{scratch}/c", max_files=1)
+    for name in names[1:]:
+        shutil.copy(f"{parts}/{name}", src)
+    streamed = harvest.ingest_versions(spark, src, f"{scratch}/v", f"{scratch}/c", max_files=1)
+    whole = harvest.ingest_versions(spark, f"{odd}/oai_envelopes.parquet", f"{scratch}/w", f"{scratch}/wc")
+    cols = ["oai_id", "datestamp", "deleted", "harvested_at", "title"]
+    assert rows(streamed, cols) == rows(whole, cols)
