@@ -133,25 +133,6 @@ class ListWalk:
         return best.select("endpoint", "set_spec", "oai_id", F.col("w.ts").alias("datestamp"),
                            F.col("w.deleted").alias("deleted"), F.col("w.title").alias("title"))
 
-    def chain_report(self) -> DataFrame:
-        """Per list start: pages reached, records on them, whether it ended at its end."""
-        cur = self.cursor.read()
-        visited = self._read("visited")
-        per = visited.dropDuplicates(["start_id", "page_id"]).groupBy("start_id").agg(
-            F.count(F.lit(1)).alias("pages"), F.sum("n_records").alias("records"))
-        first = self.pages.select(F.col("page_id").alias("start_id"), F.col("body"))
-        size = parse_pages(self.pages.where(F.col("request_token").isNull())).select(
-            F.col("page_id").alias("start_id"), F.col("complete_list_size").alias("cls"))
-        out = cur.select("start_id", "endpoint", "set_spec", "status").join(per, "start_id", "left").join(
-            size, "start_id", "left")
-        declared = F.when(F.trim(F.col("cls")).rlike(r"^[+-]?\d{1,18}$"), F.trim(F.col("cls")).cast("bigint"))
-        del first
-        return out.select(F.col("start_id").alias("first_page_id"), "endpoint", "set_spec",
-                          F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-                          F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                          (F.col("status") == "complete").alias("complete"),
-                          declared.alias("declared_size"))
-
 
 def successors(good: DataFrame) -> DataFrame:
     """(page_id, next_id): the page each good page's resumption token leads to."""
