@@ -244,10 +244,53 @@ def _list_records_udf(bodies: pd.Series) -> pd.DataFrame:
 
 
 def list_records(body: Column) -> Column:
-    """Split a ListRecords response into its token and record headers."""
+    """Split a ListRecords response into its token and record headers (Python parser)."""
     return _list_records_udf.asNondeterministic()(body)
 
 
+LIST_RECORDS_XML_SCHEMA = T.StructType([
+    T.StructField("ListRecords", T.StructType([
+        T.StructField("record", T.ArrayType(T.StructType([
+            T.StructField("header", T.StructType([
+                T.StructField("identifier", T.StringType()),
+                T.StructField("datestamp", T.StringType()),
+                T.StructField("_status", T.StringType()),
+            ])),
+            T.StructField("metadata", T.StructType([
+                T.StructField("dc", T.StructType([T.StructField("title", T.ArrayType(T.StringType()))])),
+            ])),
+        ]))),
+        T.StructField("resumptionToken", T.StructType([
+            T.StructField("_VALUE", T.StringType()),
+            T.StructField("_completeListSize", T.StringType()),
+        ])),
+    ])),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+
+def list_records_xml(body: Column) -> Column:
+    """``from_xml`` of an OAI-PMH response with its ListRecords content."""
+    return F.from_xml(body, LIST_RECORDS_XML_SCHEMA, XML_OPTIONS)
+
+
+def list_records_fields(x: Column) -> Column:
+    """The struct of ``list_records`` from a ``list_records_xml`` parse column."""
+    lr = x["ListRecords"]
+    good = x.isNotNull() & x["_corrupt_record"].isNull() & lr.isNotNull()
+    token = lr["resumptionToken"]
+    records = F.transform(F.coalesce(lr["record"], F.array()), lambda r, i: F.struct(
+        (i + 1).cast("int").alias("pos"), r["header"]["identifier"].alias("oai_id"),
+        r["header"]["datestamp"].alias("datestamp"),
+        F.coalesce(r["header"]["_status"] == F.lit("deleted"), F.lit(False)).alias("deleted"),
+        F.nullif(F.try_element_at(r["metadata"]["dc"]["title"], F.lit(-1)), F.lit("")).alias("title")))
+    return F.struct(
+        F.coalesce(good, F.lit(False)).alias("good"),
+        F.when(good & token.isNotNull(), F.coalesce(token["_VALUE"], F.lit(""))).alias("token"),
+        F.when(good, token["_completeListSize"]).alias("complete_list_size"),
+        F.when(good, records).alias("records"))
+
+
 # ---------------------------------------------------------------- MARCXML record
 MARC_SUBFIELD = T.StructType([
     T.StructField("code", T.StringType()),

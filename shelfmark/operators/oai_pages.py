@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import list_records
+from shelfmark.functions.xml_records import list_records_fields, list_records_xml, parsed_once
 from shelfmark.operators.dublin_core import oai_timestamp
 from shelfmark.operators.sinks import VersionedTable
 from shelfmark.session import ensure_checkpoint_dir
@@ -32,8 +32,10 @@ CURSOR_COLUMNS = ["start_id", "endpoint", "set_spec", "page_id", "depth", "token
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Good pages (status 200, well-formed, with ListRecords) and their parse."""
     ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    parsed = ok.select("page_id", "endpoint", "set_spec", "request_token", "fetched_at",
-                       list_records(F.col("body")).alias("p"))
+    raw = ok.select("page_id", "endpoint", "set_spec", "request_token", "fetched_at",
+                    parsed_once(list_records_xml(F.col("body"))).alias("x"))
+    parsed = raw.select("page_id", "endpoint", "set_spec", "request_token", "fetched_at",
+                        list_records_fields(F.col("x")).alias("p"))
     return parsed.where(F.col("p.good")).select(
         "page_id", "endpoint", "set_spec", "request_token", "fetched_at",
         F.col("p.token").alias("token"), F.col("p.complete_list_size").alias("complete_list_size"),

@@ -110,3 +110,16 @@ def test_doubling_stops_at_cycles_and_dangling_tokens(spark):
     got = {r["first_page_id"]: (r["pages"], r["records"], r["complete"], r["declared_size"])
            for r in chain_summary(good, reach).collect()}
     assert got == {1: (3, 3, False, 3), 10: (1, 0, False, None), 20: (2, 2, True, 2)}
+
+
+def test_native_page_parse_equals_python_parser(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from shelfmark.functions.xml_records import list_records, list_records_fields, list_records_xml, parsed_once
+    from shelfmark.sources.tables import read_table
+
+    pages = read_table(spark, sf01, "oai_pages").where("http_status = 200 AND body IS NOT NULL")
+    both = pages.select("body", parsed_once(list_records_xml(F.col("body"))).alias("x")).select(
+        list_records(F.col("body")).alias("a"), list_records_fields(F.col("x")).alias("b"))
+    assert both.count() > 0
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
