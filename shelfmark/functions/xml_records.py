@@ -176,10 +176,32 @@ def _set_doc_udf(docs: pd.Series) -> pd.DataFrame:
 
 
 def set_doc(doc: Column) -> Column:
-    """Name and description of an OAI ``<set>`` description."""
+    """Name and description of an OAI ``<set>`` description (Python parser)."""
     return _set_doc_udf.asNondeterministic()(doc)
 
 
+SET_XML_SCHEMA = T.StructType([
+    T.StructField("setName", T.ArrayType(T.StringType())),
+    T.StructField("setDescription", T.ArrayType(T.StringType())),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+
+def set_doc_xml(doc: Column) -> Column:
+    """``from_xml`` of an OAI ``<set>`` description."""
+    return F.from_xml(doc, SET_XML_SCHEMA, XML_OPTIONS)
+
+
+def set_doc_fields(x: Column) -> Column:
+    """Struct(set_name, set_description): the first child's text, NULL when absent or empty."""
+    ok = x.isNotNull() & x["_corrupt_record"].isNull()
+
+    def first(name):
+        return F.when(ok, F.nullif(F.get(x[name], 0), F.lit("")))
+
+    return F.struct(first("setName").alias("set_name"), first("setDescription").alias("set_description"))
+
+
 # ---------------------------------------------------------------- OAI response page
 PAGE_RECORD = T.StructType([
     T.StructField("pos", T.IntegerType()),

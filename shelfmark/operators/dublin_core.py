@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import DC_ELEMENTS, dc_record, dc_record_native, parsed_once, set_doc
+from shelfmark.functions.xml_records import (
+    DC_ELEMENTS, dc_record, dc_record_native, parsed_once, set_doc_fields, set_doc_xml,
+)
 from shelfmark.sources.tables import spread
 
 _OAI_DATESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z)?$"
@@ -169,7 +171,8 @@ def set_descriptions(envelopes: DataFrame) -> DataFrame:
     sets = oai_sets(envelopes).where(F.col("set.id").isNotNull())
     latest = sets.groupBy("endpoint", F.col("set.id").alias("set_id")).agg(
         F.max_by(F.col("set.document"), F.col("harvested_at")).alias("document"))
-    parsed = latest.select("endpoint", "set_id", set_doc(F.col("document")).alias("d"))
+    raw = latest.select("endpoint", "set_id", parsed_once(set_doc_xml(F.col("document"))).alias("x"))
+    parsed = raw.select("endpoint", "set_id", set_doc_fields(F.col("x")).alias("d"))
     return parsed.select("endpoint", "set_id", "d.set_name", "d.set_description")
 
 

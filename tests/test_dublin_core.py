@@ -167,3 +167,20 @@ def test_native_parse_equals_python_parser_on_odd_rows(spark, odd):
         want.append(tuple([r["id"]] + [((el.get(k) or [None])[-1] or None) for k in DC_ELEMENTS])
                     + (p["parse_error"] is None,))
     assert got == sorted(want, key=repr)
+
+
+def test_set_list_matches_python_parser(spark, odd):
+    from shelfmark.functions.xml_records import parse_set_doc
+
+    got = {(r["endpoint"], r["set_id"]): (r["set_name"], r["set_description"])
+           for r in plans.set_list(spark, odd).collect()}
+    best = {}
+    for e in pq.read_table(f"{odd}/oai_envelopes.parquet").to_pylist():
+        s = e["set"]
+        if s is None or s["id"] is None:
+            continue
+        key = (e["endpoint"], s["id"])
+        if key not in best or e["harvested_at"] > best[key][0]:
+            best[key] = (e["harvested_at"], s["document"])
+    want = {k: (parse_set_doc(v[1])["set_name"], parse_set_doc(v[1])["set_description"]) for k, v in best.items()}
+    assert got == want
