@@ -42,11 +42,13 @@ def test_parse_keeps_last_repeat_and_decodes():
     assert el["date"] == ["0901"]
     assert el["rights"] == [""]
     assert r["header_id"] == "oai:example:1" and r["datestamp"] == "2025-03-02" and not r["deleted"]
+    # A made-up record cut off before its end.
     assert parse_dc_record(RECORD[:-30])["parse_error"]
     assert parse_dc_record(None)["parse_error"]
 
 
 def test_dc_table_columns(spark):
+    # Made-up envelopes: a good record, a truncated document and a NULL one.
     df = envelopes(spark, [env("oai:example:1", RECORD, "2025-04-01 00:00:00"),
                            env("oai:example:2", "<record><header/>", "2025-04-01 00:00:00"),
                            env("oai:example:3", None, "2025-04-01 00:00:00")])
@@ -128,8 +130,8 @@ def test_upsert_latest_matches_brute_force_on_odd_rows(spark, odd):
 def test_near_duplicates_match_brute_force(spark):
     # Made-up titles and descriptions for the test: copies, near copies and unrelated rows.
     base = "maps of the river valley drawn by hand in ink"
-    rows = [("r1", base, "survey"), ("r2", base, "survey"), ("r3", base + " colour", "survey"),
-            ("r4", "letters from the harbour office", "ledger"), ("r5", base, "survey sheet"),
+    rows = [("r1", base, "atlas"), ("r2", base, "atlas"), ("r3", base + " colour", "atlas"),
+            ("r4", "letters from the harbour office", "ledger"), ("r5", base, "atlas sheet"),
             ("r6", "short", None), ("r7", "letters from the harbour office", "ledger book")]
     df = spark.createDataFrame(rows, "oai_id string, title string, description string")
     docs = df.select(F.col("oai_id").alias("id"),

@@ -49,6 +49,8 @@ def files_df(spark, files):
 
 
 def test_record_rules_on_built_files(spark, scratch):
+    # Deliberately corrupted inputs made up for the test: an invalid UTF-8 byte
+    # and a file cut off before its end.
     bad = collection([M1]).encode("utf-8").replace(b"Lee", b"L\xffe")
     files = files_df(spark, [
         ("marc/exports/a.xml", collection([M1, M2, M3]).encode("utf-8")),
