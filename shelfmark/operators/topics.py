@@ -55,15 +55,19 @@ def count_vectors(rows: DataFrame, tokens: str, terms: list[str], min_tf: float
 
 
 def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = 7, order_by: list[str] | None = None,
-            partitions: int | None = None, features: str = "features") -> LocalLDAModel:
+            partitions: int | None = None, features: str = "features",
+            rows_per_partition: int = 20_000) -> LocalLDAModel:
     """Online LDA with 5% mini-batches over a fixed partitioning and row order.
 
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``: a fixed number
-    for a given configuration, so a rerun sees the same mini-batches.
+    ``partitions`` defaults to one per ``rows_per_partition`` documents, at most
+    ``spark.sql.shuffle.partitions``: the same data and configuration always
+    give the same partitions, so a rerun sees the same mini-batches.
     """
     order_by = order_by or []
     if partitions is None:
-        partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        rows = vectors.count()
+        partitions = max(1, min(most, -(-rows // rows_per_partition)))
     data = vectors.select(*order_by, features)
     if order_by:
         data = data.repartition(partitions, *order_by).sortWithinPartitions(*order_by)
