@@ -151,13 +151,9 @@ def dc_record(doc: Column) -> Column:
 
 
 # ---------------------------------------------------------------- OAI set
-SET_DOC_SCHEMA = T.StructType([
-    T.StructField("set_name", T.StringType()),
-    T.StructField("set_description", T.StringType()),
-])
-
-
 def parse_set_doc(doc: str | None) -> dict:
+    """Name and description of a set description with ElementTree (used to check
+    the ``from_xml`` version)."""
     if doc is None:
         return {"set_name": None, "set_description": None}
     try:
@@ -170,16 +166,6 @@ def parse_set_doc(doc: str | None) -> dict:
             "set_description": (desc.text or None) if desc is not None else None}
 
 
-@F.pandas_udf(SET_DOC_SCHEMA)
-def _set_doc_udf(docs: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_set_doc(d) for d in docs], columns=["set_name", "set_description"])
-
-
-def set_doc(doc: Column) -> Column:
-    """Name and description of an OAI ``<set>`` description (Python parser)."""
-    return _set_doc_udf.asNondeterministic()(doc)
-
-
 SET_XML_SCHEMA = T.StructType([
     T.StructField("setName", T.ArrayType(T.StringType())),
     T.StructField("setDescription", T.ArrayType(T.StringType())),

@@ -88,11 +88,6 @@ def dc_value(name: str, dc: Column | None = None) -> Column:
     return F.nullif(F.try_element_at(dc[name], F.lit(-1)), F.lit(""))
 
 
-def element_value(elements: Column, name: str) -> Column:
-    """Text of the last occurrence of an element in an element map; NULL when absent or empty."""
-    return F.nullif(F.try_element_at(F.try_element_at(elements, F.lit(name)), F.lit(-1)), F.lit(""))
-
-
 def dc_columns(dc: Column | None = None) -> list[Column]:
     """The fifteen DC columns: last occurrence wins, empty or absent is NULL."""
     return [dc_value(name, dc).alias(name) for name in DC_ELEMENTS]

@@ -105,11 +105,6 @@ def topic_words(topic_terms: DataFrame) -> list[str]:
     return out
 
 
-def mixture(model, vectors: DataFrame, features: str = "features") -> Column:
-    """Add ``mixture``: the document's topic distribution as an array of doubles."""
-    return vector_to_array(F.col("topicDistribution"))
-
-
 def topic_distribution(model, vectors: DataFrame) -> DataFrame:
     out = model.transform(vectors)
     return out.withColumn("mixture", vector_to_array(F.col("topicDistribution"))).drop("topicDistribution")
