@@ -119,6 +119,22 @@ class FolderIndex(IndexSink):
         return out
 
 
+def bulk_bodies(rows, resource: str, id_col: str | None, source_col: str, batch_size: int):
+    """NDJSON request bodies of at most ``batch_size`` index actions each."""
+    lines = []
+    for row in rows:
+        meta = {"_index": resource}
+        if id_col:
+            meta["_id"] = row[id_col]
+        lines.append(json.dumps({"index": meta}))
+        lines.append(row[source_col])
+        if len(lines) >= 2 * batch_size:
+            yield ("\n".join(lines) + "\n").encode("utf-8")
+            lines = []
+    if lines:
+        yield ("\n".join(lines) + "\n").encode("utf-8")
+
+
 class BulkHttpIndex(IndexSink):
     """Post actions to a search cluster's ``_bulk`` endpoint from the executors.
 
@@ -138,10 +154,7 @@ class BulkHttpIndex(IndexSink):
         def post(rows):
             import urllib.request
 
-            def flush(lines):
-                if not lines:
-                    return
-                body = ("\n".join(lines) + "\n").encode("utf-8")
+            for body in bulk_bodies(rows, resource, id_col, source_col, batch_size):
                 req = urllib.request.Request(f"{base}/_bulk", data=body, method="POST",
                                              headers={"Content-Type": "application/x-ndjson"})
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
@@ -149,18 +162,6 @@ class BulkHttpIndex(IndexSink):
                 if result.get("errors"):
                     raise RuntimeError("bulk request reported errors")
 
-            lines = []
-            for row in rows:
-                meta = {"_index": resource}
-                if id_col:
-                    meta["_id"] = row[id_col]
-                lines.append(json.dumps({"index": meta}))
-                lines.append(row[source_col])
-                if len(lines) >= 2 * batch_size:
-                    flush(lines)
-                    lines = []
-            flush(lines)
-
         docs.select(*cols).foreachPartition(post)
 
     def append(self, docs, resource, source_col="source"):

@@ -19,3 +19,18 @@ def test_versioned_table_reads_last_commit(spark, scratch):
     t.commit(spark.range(3))
     t.commit(spark.range(5))
     assert t.read().count() == 5 and t.latest_version() == 2
+
+
+def test_bulk_bodies_pair_actions_with_sources():
+    import json
+
+    from shelfmark.operators.sinks import bulk_bodies
+
+    rows = [{"_id": str(i), "source": json.dumps({"n": i})} for i in range(5)]
+    bodies = list(bulk_bodies(rows, "marc/record", "_id", "source", 2))
+    assert len(bodies) == 3
+    lines = b"".join(bodies).decode().splitlines()
+    assert json.loads(lines[0]) == {"index": {"_index": "marc/record", "_id": "0"}}
+    assert json.loads(lines[9]) == {"n": 4}
+    plain = b"".join(bulk_bodies(rows, "dc", None, "source", 100)).decode().splitlines()
+    assert json.loads(plain[0]) == {"index": {"_index": "dc"}} and len(plain) == 10
