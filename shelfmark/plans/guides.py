@@ -42,6 +42,14 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     return write_stage(fetched, run_dir(spark, "guide_fetched"))
 
 
+def fetch_pages_live(spark: SparkSession, folder: str, out: str | None = None, transport=None) -> DataFrame:
+    """Fetch every distinct listed URL over HTTP (or ``transport``) and save each
+    list row with its body or failure, as ``fetch_pages`` does from the log."""
+    pages = _list(spark, folder)
+    fetched = g.attach_outcomes(pages, g.fetch_live(pages, transport))
+    return write_stage(fetched, out or run_dir(spark, "guide_fetched_live"))
+
+
 def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, batches: int = 8,
                  stop_after: int | None = None) -> DataFrame | None:
     """The guide fetch in URL batches, each batch's outcomes saved as soon as known.

@@ -99,3 +99,15 @@ def test_duplicate_word_pages(spark):
                                  "page_id long, words string")
     got = [(r["first_page_id"], r["page_ids"], r["pages"]) for r in g.duplicate_word_pages(rows).collect()]
     assert got == [(1, [1, 2], 2)]
+
+
+def test_live_fetch_job_keeps_every_list_row(spark, sf01):
+    # A made-up transport: every page answers 200 with a tiny body.
+    def transport(url, timeout):
+        return 200, f"<html><body>{len(url)}</body></html>"
+
+    got = plans.fetch_pages_live(spark, sf01, transport=transport)
+    listed = spark.read.parquet(f"{sf01}/guide_list.parquet")
+    assert got.count() == listed.count()
+    assert got.where("url IS NOT NULL AND status = 200 AND error IS NULL").count() == listed.where("url IS NOT NULL").count()
+    assert got.where("url IS NULL").where("error IS NOT NULL AND status IS NULL").count() == listed.where("url IS NULL").count()
