@@ -103,3 +103,24 @@ def test_ingest_stream_restart_equals_batch(spark, odd, scratch):
     whole = harvest.ingest_versions(spark, f"{odd}/oai_envelopes.parquet", f"{scratch}/w", f"{scratch}/wc")
     cols = ["oai_id", "datestamp", "deleted", "harvested_at", "title"]
     assert rows(streamed, cols) == rows(whole, cols)
+
+
+def test_hourly_stream_equals_batch_counts(spark, odd, scratch):
+    import collections
+
+    from shelfmark.functions.xml_records import parse_dc_record
+
+    src = split_table(f"{odd}/oai_envelopes.parquet", f"{scratch}/env", 3)
+    got = {(r["set_spec"], r["window_start"]): (r["envelopes"], r["records"], r["deleted"], r["errors"])
+           for r in harvest.set_hourly(spark, src, f"{scratch}/h", f"{scratch}/hc", max_files=1).collect()}
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for e in pq.read_table(f"{odd}/oai_envelopes.parquet").to_pylist():
+        hour = e["harvested_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        c = want[(e["set_spec"], hour)]
+        c[0] += 1
+        if e["record"] is not None:
+            c[1] += 1
+            p = parse_dc_record(e["record"]["document"])
+            c[2] += int(p["parse_error"] is None and bool(p["deleted"]))
+        c[3] += int(e["error"] is not None)
+    assert got == {k: tuple(v) for k, v in want.items()}
