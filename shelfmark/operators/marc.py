@@ -57,28 +57,37 @@ def decode_exports(files: DataFrame) -> DataFrame:
 
 
 def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per record element, with its parse, and per-file well-formedness."""
+    """One row per record element with its parse, carrying its file's flags.
+
+    A file without record elements keeps one row with a NULL ``position``, so
+    every file's flags reach ``file_status``.
+    """
     spark = decoded.sparkSession
     n = partitions or parallelism(spark)
-    chunks = decoded.select("path", "modified_at", "ns_decls",
-                            F.posexplode("chunks").alias("pos", "chunk"))
+    chunks = decoded.select("path", "modified_at", "repaired", "skeleton_ok", "ns_decls",
+                            F.posexplode_outer("chunks").alias("pos", "chunk"))
     chunks = chunks.repartition(n, "path", "pos")
-    raw = chunks.select("path", "modified_at", "pos", "chunk", "ns_decls",
+    raw = chunks.select("path", "modified_at", "repaired", "skeleton_ok", "pos", "chunk", "ns_decls",
                         parsed_once(marc_xml(F.col("chunk"), F.col("ns_decls"))).alias("x"))
-    return raw.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("position"),
+    return raw.select("path", "modified_at", "repaired", "skeleton_ok",
+                      (F.col("pos") + 1).cast("int").alias("position"),
                       (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
-                      marc_fields(F.col("x"), F.col("chunk"), F.col("ns_decls")).alias("p"))
+                      F.when(F.col("chunk").isNotNull(),
+                             marc_fields(F.col("x"), F.col("chunk"), F.col("ns_decls"))).alias("p"))
 
 
-def file_status(decoded: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per file: well-formed (skeleton and every record parse) and record count."""
+def file_status(parsed: DataFrame) -> DataFrame:
+    """Per file: repaired, well-formed (the part outside its records and every
+    record parse) and the number of MARC records."""
+    is_record = F.col("position").isNotNull()
     per_file = parsed.groupBy("path").agg(
-        F.bool_and(F.col("p.ok")).alias("chunks_ok"),
-        F.count(F.when(F.col("p.ok") & F.col("p.marc"), True)).alias("marc_records"))
-    status = decoded.select("path", "repaired", "skeleton_ok").join(per_file, "path", "left")
-    ok = F.col("skeleton_ok") & F.coalesce(F.col("chunks_ok"), F.lit(True))
-    return status.select("path", "repaired", ok.alias("well_formed"),
-                         F.coalesce(F.col("marc_records"), F.lit(0)).cast("bigint").alias("records"))
+        F.bool_and(F.col("repaired")).alias("repaired"),
+        F.bool_and(F.col("skeleton_ok")).alias("skeleton_ok"),
+        F.bool_and(F.when(is_record, F.col("p.ok")).otherwise(F.lit(True))).alias("chunks_ok"),
+        F.count(F.when(is_record & F.col("p.ok") & F.col("p.marc"), True)).alias("marc_records"))
+    ok = F.coalesce(F.col("skeleton_ok"), F.lit(False)) & F.col("chunks_ok")
+    return per_file.select("path", "repaired", ok.alias("well_formed"),
+                           F.col("marc_records").cast("bigint").alias("records"))
 
 
 def data_fields(fields: Column, tag: str) -> Column:
@@ -179,17 +188,16 @@ BIB_COLUMNS = ["path", "position", "id", "marc", "titles", "subjects", "notes",
 def load_records(files: DataFrame, stage: str, folder: str = "marc/exports/") -> tuple[DataFrame, DataFrame]:
     """(records of well-formed selected files, per-file status of selected files).
 
-    Decoded files and parsed records are written under ``stage`` once, so the
-    status and the records read the same parse.
+    Files are decoded, cut and parsed in one pass whose rows are written under
+    ``stage`` once, so the status and the records read the same parse.
     """
     spark = files.sparkSession
-    decode_exports(select_exports(files, folder)).write.parquet(f"{stage}/files")
-    decoded = spark.read.parquet(f"{stage}/files")
-    parse_exports(decoded).write.parquet(f"{stage}/records")
+    parse_exports(decode_exports(select_exports(files, folder))).write.parquet(f"{stage}/records")
     parsed = spark.read.parquet(f"{stage}/records")
-    status = file_status(decoded.select("path", "repaired", "skeleton_ok"), parsed)
+    status = file_status(parsed)
     good = status.where(F.col("well_formed")).select("path")
-    records = parsed.join(good, "path", "left_semi").where(F.col("p.ok") & F.col("p.marc"))
+    records = (parsed.where(F.col("position").isNotNull()).join(good, "path", "left_semi")
+               .where(F.col("p.ok") & F.col("p.marc")))
     return records, status
 
 
