@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +69,8 @@ def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, bat
         try:
             saved = spark.read.parquet(saved_path).select("url")
             batch = batch.join(saved, "url", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
+        except AnalysisException:
+            pass
         outcomes = replay_outcomes(spark, folder, batch).select("url", "status", "content", "error")
         outcomes.write.mode("append").parquet(saved_path)
         done += 1
