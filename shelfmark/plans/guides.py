@@ -56,22 +56,31 @@ def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, bat
     """The guide fetch in URL batches, each batch's outcomes saved as soon as known.
 
     A rerun with the same ``state`` folder fetches only URLs without a saved
-    outcome. ``stop_after`` ends the run after that many batches, as a stopped
-    job would; the call then returns None.
+    outcome. The fetch log is written once, partitioned by URL batch, so each
+    batch reads only its own part. ``stop_after`` ends the run after that many
+    batches, as a stopped job would; the call then returns None.
     """
     state = state or run_dir(spark, "guide_fetch_resume")
     pages = _list(spark, folder)
-    urls = pages.select("url").where(F.col("url").isNotNull()).distinct()
+    bucket = F.pmod(F.xxhash64("url"), F.lit(batches)).cast("int")
+    urls = pages.select("url").where(F.col("url").isNotNull()).distinct().withColumn("bucket", bucket)
+    log_path = f"{state}/log_by_batch"
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        _log(spark, folder).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(log_path)
+        log = spark.read.parquet(log_path)
     saved_path = f"{state}/outcomes"
     done = 0
     for b in range(batches):
-        batch = urls.where(F.pmod(F.xxhash64("url"), F.lit(batches)) == b)
+        batch = urls.where(F.col("bucket") == b).select("url")
         try:
             saved = spark.read.parquet(saved_path).select("url")
             batch = batch.join(saved, "url", "left_anti")
         except AnalysisException:
             pass
-        outcomes = replay_outcomes(spark, folder, batch).select("url", "status", "content", "error")
+        part = log.where(F.col("bucket") == b).drop("bucket").join(batch, "url", "left_semi")
+        outcomes = g.fetch_outcomes(part).select("url", "status", "content", "error")
         outcomes.write.mode("append").parquet(saved_path)
         done += 1
         if stop_after is not None and done >= stop_after:
