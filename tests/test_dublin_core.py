@@ -186,3 +186,27 @@ def test_set_list_matches_python_parser(spark, odd):
             best[key] = (e["harvested_at"], s["document"])
     want = {k: (parse_set_doc(v[1])["set_name"], parse_set_doc(v[1])["set_description"]) for k, v in best.items()}
     assert got == want
+
+
+def test_envelope_validation_rules(spark):
+    from datetime import datetime as dt
+
+    t = dt(2025, 1, 1)
+    # Made-up envelopes, one per rule.
+    no_stamp = RECORD.replace("<datestamp>2025-03-02</datestamp>", "")
+    rows = [
+        ("s", "e", t, 1, ("oai:example:1", RECORD, None), None, None),
+        ("s", "e", t, 1, ("oai:other", RECORD, None), None, None),
+        ("s", "e", t, 1, ("oai:example:1", no_stamp, None), None, None),
+        ("s", "e", t, 1, ("oai:example:1", RECORD[:-20], None), None, None),
+        ("s", "e", t, 1, ("oai:example:1", deleted_record("oai:example:1", "2025-01-01"), None), None, None),
+        ("s", "e", t, 1, None, ("maps", "<set/>"), None),
+        ("s", "e", t, 1, None, None, (None, "m", "u")),
+        ("s", "e", t, 1, None, ("maps", "<set/>"), ("c", "m", "u")),
+    ]
+    got = [(r["kind"], r["valid"], r["deleted"], r["reason"] is None)
+           for r in dc.validate_envelopes(envelopes(spark, rows)).select(*dc.CHECK_COLUMNS).collect()]
+    assert got == [("record", True, False, True), ("record", False, False, False),
+                   ("record", False, False, False), ("record", False, False, False),
+                   ("record", True, True, True), ("set", True, False, True),
+                   ("error", False, False, False), ("invalid", False, False, False)]
