@@ -234,3 +234,19 @@ def near_duplicate_words(title: Column, description: Column) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_distinct(words)
 
+
+
+def set_pair_counts(records: DataFrame) -> DataFrame:
+    """(set_a < set_b, shared): records whose ``set_ids`` hold both sets.
+
+    The pairs of one record come from its own short list of sets; the counts are
+    a hash aggregate over those pairs.
+    """
+    sets = records.select(F.array_sort(F.array_distinct(F.filter("set_ids", lambda s: s.isNotNull()))).alias("s"))
+    sets = sets.where(F.size("s") >= 2)
+    n = F.size("s")
+    pairs = F.flatten(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.transform(
+        F.sequence(i + 1, n), lambda j: F.struct(F.element_at("s", i).alias("set_a"),
+                                                 F.element_at("s", j).alias("set_b")))))
+    exploded = sets.select(F.explode(pairs).alias("p")).select("p.set_a", "p.set_b")
+    return exploded.groupBy("set_a", "set_b").agg(F.count(F.lit(1)).alias("shared"))

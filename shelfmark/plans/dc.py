@@ -199,15 +199,7 @@ def harvest_stats_by_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def set_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Current records shared by each pair of sets."""
-    cur = current_records(spark, folder)
-    sets = cur.select(F.array_sort(F.array_distinct(F.filter("set_ids", lambda s: s.isNotNull()))).alias("s"))
-    sets = sets.where(F.size("s") >= 2)
-    n = F.size("s")
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.transform(
-        F.sequence(i + 1, n), lambda j: F.struct(F.element_at("s", i).alias("set_a"),
-                                                 F.element_at("s", j).alias("set_b")))))
-    exploded = sets.select(F.explode(pairs).alias("p")).select("p.set_a", "p.set_b")
-    return exploded.groupBy("set_a", "set_b").agg(F.count(F.lit(1)).alias("shared"))
+    return dc.set_pair_counts(current_records(spark, folder))
 
 
 def new_records_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,3 +210,10 @@ def test_envelope_validation_rules(spark):
                    ("record", False, False, False), ("record", False, False, False),
                    ("record", True, True, True), ("set", True, False, True),
                    ("error", False, False, False), ("invalid", False, False, False)]
+
+
+def test_set_pair_counts(spark):
+    rows = spark.createDataFrame([(["b", "a", "c"],), (["a", "b", "b"],), (["a"],), (None,), (["B", "a", None],)],
+                                 "set_ids array<string>")
+    got = {(r["set_a"], r["set_b"]): r["shared"] for r in dc.set_pair_counts(rows).collect()}
+    assert got == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("B", "a"): 1}
