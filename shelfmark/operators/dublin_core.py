@@ -8,7 +8,7 @@ table, counts — is a Spark expression over the parsed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.xml_records import (
@@ -250,3 +250,33 @@ def set_pair_counts(records: DataFrame) -> DataFrame:
                                                  F.element_at("s", j).alias("set_b")))))
     exploded = sets.select(F.explode(pairs).alias("p")).select("p.set_a", "p.set_b")
     return exploded.groupBy("set_a", "set_b").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def normalize_heading(value: Column) -> Column:
+    """Trim, turn each whitespace run into one space, lower-case."""
+    return F.lower(F.trim(F.regexp_replace(value, r"(?U)\s+", " ")))
+
+
+def ranked_subjects(records: DataFrame, top: int = 100) -> DataFrame:
+    """(subject, records, rank): normalised headings by the number of records holding
+    them, ties by heading; each record counts once per heading."""
+    subjects = records.select(F.array_distinct(F.filter(
+        F.transform("subjects", normalize_heading), lambda s: s != F.lit(""))).alias("s"))
+    counts = subjects.select(F.explode("s").alias("subject")).groupBy("subject").agg(
+        F.count(F.lit(1)).alias("records"))
+    order = [F.desc("records"), F.asc("subject")]
+    ranked = counts.orderBy(*order).limit(top)
+    return ranked.select("subject", "records", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+# Elements whose values serve as search facets.
+FACET_ELEMENTS = ["type", "format", "language", "rights"]
+
+
+def facet_value_counts(records: DataFrame) -> DataFrame:
+    """(element, value, records) over the facet elements, values trimmed, empty skipped."""
+    long = records.select(*FACET_ELEMENTS).unpivot([], FACET_ELEMENTS, "element", "raw")
+    trimmed = F.regexp_replace(F.col("raw"), r"(?U)^\s+|\s+$", "")
+    vals = long.select("element", trimmed.alias("value")).where(
+        F.col("value").isNotNull() & (F.col("value") != ""))
+    return vals.groupBy("element", "value").agg(F.count(F.lit(1)).alias("records"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.xml_records import dc_record_native, parsed_once
@@ -77,21 +77,9 @@ def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
                        (F.col("filled") / F.col("records")).cast("double").alias("share"))
 
 
-def normalize_heading(value):
-    """Trim, turn each whitespace run into one space, lower-case."""
-    return F.lower(F.trim(F.regexp_replace(value, r"(?U)\s+", " ")))
-
-
 def subject_counts(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The most frequent subject headings of current records, ranked."""
-    cur = current_records(spark, folder)
-    subjects = cur.select(F.array_distinct(F.filter(
-        F.transform("subjects", normalize_heading), lambda s: s != F.lit(""))).alias("s"))
-    counts = subjects.select(F.explode("s").alias("subject")).groupBy("subject").agg(
-        F.count(F.lit(1)).alias("records"))
-    ranked = counts.orderBy(F.desc("records"), F.asc("subject")).limit(top)
-    w = Window.orderBy(F.desc("records"), F.asc("subject"))
-    return ranked.select("subject", "records", F.row_number().over(w).cast("int").alias("rank"))
+    return dc.ranked_subjects(current_records(spark, folder), top)
 
 
 def approx_distinct_ids_by_set(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -123,17 +111,9 @@ def near_duplicate_records(spark: SparkSession, folder: str, threshold: float =
     return pairs.select(F.col("id_a").alias("oai_id_a"), F.col("id_b").alias("oai_id_b"), "jaccard")
 
 
-FACET_ELEMENTS = ["type", "format", "language", "rights"]
-
-
 def facet_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the facet-like elements over current records, trimmed, with counts."""
-    cur = current_records(spark, folder)
-    long = cur.select(*FACET_ELEMENTS).unpivot([], FACET_ELEMENTS, "element", "raw")
-    trimmed = F.regexp_replace(F.col("raw"), r"(?U)^\s+|\s+$", "")
-    vals = long.select("element", trimmed.alias("value")).where(
-        F.col("value").isNotNull() & (F.col("value") != ""))
-    return vals.groupBy("element", "value").agg(F.count(F.lit(1)).alias("records"))
+    return dc.facet_value_counts(current_records(spark, folder))
 
 
 def selective_harvest(spark: SparkSession, folder: str,

@@ -217,3 +217,15 @@ def test_set_pair_counts(spark):
                                  "set_ids array<string>")
     got = {(r["set_a"], r["set_b"]): r["shared"] for r in dc.set_pair_counts(rows).collect()}
     assert got == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("B", "a"): 1}
+
+
+def test_subject_ranking_and_facets(spark):
+    rows = spark.createDataFrame([
+        (["Maps -- History", " maps  --  history ", "Rivers"], " Image ", "text/html", None, ""),
+        (["Rivers", "RIVERS"], "image", None, "en", "  "),
+        ([], "Image", None, None, None),
+    ], "subjects array<string>, type string, format string, language string, rights string")
+    ranked = [(r["subject"], r["records"], r["rank"]) for r in dc.ranked_subjects(rows, 2).collect()]
+    assert ranked == [("rivers", 2, 1), ("maps -- history", 1, 2)]
+    facets = {(r["element"], r["value"]): r["records"] for r in dc.facet_value_counts(rows).collect()}
+    assert facets == {("type", "Image"): 2, ("type", "image"): 1, ("format", "text/html"): 1, ("language", "en"): 1}
