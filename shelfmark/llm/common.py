@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shelfmark.session import run_dir, table_path
 
 
+LINKS_PER_TASK = 1_000_000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
@@ -141,35 +144,34 @@ def contracted(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, job: str) -> DataFrame:
     """The smallest node reachable from each linked node: (node, component).
 
-    ``links`` holds pairs (a, b) of longs. Each partition first contracts its own links; then
-    large-star and small-star steps alternate until nothing changes, which takes about
-    log(longest chain) rounds. Every round is written to the shared folder; a node with very
-    many links is joined, never gathered in one row.
+    ``links`` holds pairs (a, b) of longs. Each round contracts the links within tasks of at
+    most ``LINKS_PER_TASK``; links that fit one task are then done. Otherwise large-star and
+    small-star steps follow, and rounds repeat until nothing changes, about log(longest chain)
+    times. Every round is written to the shared folder; a node with very many links is joined,
+    never gathered in one row.
     """
-    links = saved(contracted(links.where(F.col("a") != F.col("b"))
-                             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), job)
-
-    def state(edges):
-        # Sums of hashes tell whether the set of links changed.
-        return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    before = state(links)
-    while before[0]:
+    links = saved(links.where(F.col("a") != F.col("b"))
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), job)
+    before = None
+    while True:
+        # The count sizes the tasks; the sum of hashes tells whether the set of links changed.
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        tasks = -(-now[0] // LINKS_PER_TASK)
+        if tasks <= 1:
+            links = saved(contracted(links.coalesce(1)), job)
+            break
+        if now == before:
+            break
+        before, links = now, saved(contracted(links.coalesce(tasks)), job)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = saved(both.groupBy("a").agg(F.min("b").alias("m"))
                       .select("a", F.least("a", "m").alias("m")), job)
-        large = (both.join(least, "a").where(F.col("b") > F.col("a"))
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        large = saved(large, job)
+        large = saved(both.join(least, "a").where(F.col("b") > F.col("a"))
+                      .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), job)
         least = saved(large.groupBy("a").agg(F.min("b").alias("m")), job)
-        small = (large.join(least, "a").where(F.col("b") != F.col("m"))
-                 .select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        links = saved(contracted(small), job)
-        after = state(links)
-        if after == before:
-            break
-        before = after
+        links = saved(large.join(least, "a").where(F.col("b") != F.col("m"))
+                      .select(F.col("b").alias("a"), F.col("m").alias("b"))
+                      .unionByName(least.select("a", F.col("m").alias("b"))).distinct(), job)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 

@@ -28,14 +28,15 @@ TOPIC_PHRASES = {
     "credentials": ("password", "token =", "key ="),
 }
 MAX_ROUNDS = 60
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 NONE = "(none)"
 
 
 def count_tokens(text: Column) -> Column:
-    """Words between white space; none in a null or blank text."""
-    words = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(F.coalesce(F.length(words), F.lit(0)) > 0, F.size(F.split(words, r"\s+"))).otherwise(0).cast("long")
+    """Spaces and line breaks plus one, a measure of length in words; none in a null or empty text."""
+    bare = F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    return F.when(F.coalesce(F.octet_length(text), F.lit(0)) > 0,
+                  F.octet_length(text) - F.octet_length(bare) + 1).otherwise(0).cast("long")
 
 
 def topic_of(text: Column, phrases: dict[str, tuple[str, ...]] | None = None) -> Column:

@@ -91,7 +91,9 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 7]
 
 
-def test_components_of_a_long_chain(spark):
-    chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 8)], "a long, b long")
+@pytest.mark.parametrize("links_per_task", [9, 1_000_000])
+def test_components_of_a_long_chain(spark, links_per_task, monkeypatch):
+    monkeypatch.setattr(common, "LINKS_PER_TASK", links_per_task)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 8)], "a long, b long")
     got = {r.node: r.component for r in common.connected_components(chain, "chain").collect()}
-    assert got == {i: 100 for i in range(100, 161)} | {7: 7, 8: 7, 9: 7}
+    assert got == {i: 100 for i in range(100, 141)} | {7: 7, 8: 7, 9: 7}
