@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.common import read, saved, whole_groups
 
 LENGTH = 50
-SHORT = 16
+SHORT = 20
 #: The table of repeated keys has 2**TABLE_BITS bits, 32 MB; more keys than it can tell apart cost time, not results.
 TABLE_BITS = 28
 PAGE_BITS = 18
@@ -68,8 +68,10 @@ def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    # ``copy`` tells rows apart that share a doc_id but not their text.
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("copy"),
+                       text.alias("text"))
 
 
 def repeated_key_table(texts: DataFrame) -> np.ndarray:
@@ -84,9 +86,11 @@ def repeated_key_table(texts: DataFrame) -> np.ndarray:
             key, owner = np.concatenate(found), np.concatenate([np.zeros(0, np.int64), *owner])
             order = np.lexsort((owner, key))
             key, owner = key[order], owner[order]
-            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
-            last = np.r_[first[1:], len(key)] - 1 if len(key) else first
-            yield pa.RecordBatch.from_pydict({"key": key[first].view(np.int64), "low": owner[first], "high": owner[last]})
+            # The smallest and the largest document of a key are enough.
+            new = np.ones(len(key) + 1, bool)
+            new[1:-1] = key[1:] != key[:-1]
+            ends = new[:-1] | new[1:]
+            yield pa.RecordBatch.from_pydict({"key": key[ends].view(np.int64), "doc_id": owner[ends]})
 
     def pages(batches):
         built = {}
@@ -98,9 +102,10 @@ def repeated_key_table(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"page": pa.array(list(built), pa.int64()),
                                           "bits": pa.array([np.packbits(b).tobytes() for b in built.values()], pa.binary())})
 
-    slots = (texts.select("doc_id", "text").mapInArrow(keys, "key long, low long, high long")
-             .groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-             .select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")))
+    slots = (texts.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
+             .groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+             # Keys are minima, so only their lower bits are spread evenly.
+             .select(F.col("key").bitwiseAND(F.lit((1 << TABLE_BITS) - 1).cast("long")).alias("slot")))
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
     for row in (slots.repartition(F.shiftright("slot", PAGE_BITS))
                 .mapInArrow(pages, "page long, bits binary").toLocalIterator()):
@@ -118,11 +123,11 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             rows = []
             for doc, copy, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True):
                 key, first, last = passages(text)
-                slot = key >> np.uint64(64 - TABLE_BITS)
+                slot = key & np.uint64((1 << TABLE_BITS) - 1)
                 for k in np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1):
-                    rows.append((int(key[k].view(np.int64)), doc, copy, int(first[k]), text[first[k]:last[k] + LENGTH]))
+                    rows.append((int(key[k].astype(np.uint32).view(np.int32)), doc, copy, int(first[k]), text[first[k]:last[k] + LENGTH]))
             names = ("key", "doc_id", "copy", "start", "part")
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.binary())
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=list(names))
 
@@ -154,9 +159,9 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"][at], "copy": rows["copy"][at],
                                               "start": place[begin] + offset, "end": place[stop] + offset + LENGTH})
 
-    return (texts.mapInArrow(candidates, "key long, doc_id long, copy long, start long, part binary")
+    return (texts.mapInArrow(candidates, "key int, doc_id long, copy short, start int, part binary")
             .repartition("key").sortWithinPartitions("key")
-            .mapInArrow(trace, "doc_id long, copy long, start long, end long"))
+            .mapInArrow(trace, "doc_id long, copy short, start long, end long"))
 
 
 def cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int, bytes]:
