@@ -28,6 +28,7 @@ SHORT = 20
 #: The table of repeated keys has 2**TABLE_BITS bits, 32 MB; more keys than it can tell apart cost time, not results.
 TABLE_BITS = 28
 PAGE_BITS = 18
+PACK_ROWS = 20_000
 
 _RNG = np.random.default_rng(50)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -90,7 +91,9 @@ def repeated_key_table(texts: DataFrame) -> np.ndarray:
             new = np.ones(len(key) + 1, bool)
             new[1:-1] = key[1:] != key[:-1]
             ends = new[:-1] | new[1:]
-            yield pa.RecordBatch.from_pydict({"key": key[ends].view(np.int64), "doc_id": owner[ends]})
+            # 40 bits tell keys apart well enough here, and shorter keys make a smaller shuffle.
+            short = key[ends] & np.uint64((1 << 40) - 1)
+            yield pa.RecordBatch.from_pydict({"key": short.view(np.int64), "doc_id": owner[ends]})
 
     def pages(batches):
         built = {}
@@ -118,18 +121,25 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     table = texts.sparkSession.sparkContext.broadcast(repeated_key_table(texts))
 
     def candidates(batches):
-        bits = table.value
+        bits, names = table.value, ["key", "doc_id", "copy", "start", "part"]
+        kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.binary())
+
+        def packed(rows):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+        rows = []
         for batch in batches:
-            rows = []
             for doc, copy, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True):
                 key, first, last = passages(text)
                 slot = key & np.uint64((1 << TABLE_BITS) - 1)
                 for k in np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1):
                     rows.append((int(key[k].astype(np.uint32).view(np.int32)), doc, copy, int(first[k]), text[first[k]:last[k] + LENGTH]))
-            names = ("key", "doc_id", "copy", "start", "part")
-            kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.binary())
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=list(names))
+                if len(rows) > PACK_ROWS:
+                    yield packed(rows)
+                    rows = []
+        if rows:
+            yield packed(rows)
 
     def chunks(batches):
         for batch in batches:
