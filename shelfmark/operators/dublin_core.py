@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.xml_records import (
-    DC_ELEMENTS, dc_record, dc_record_native, parsed_once, set_doc_fields, set_doc_xml,
+    common_record, DC_ELEMENTS, dc_record, dc_record_native, parsed_once, set_doc_fields, set_doc_xml,
 )
 from shelfmark.sources.tables import spread
 
@@ -51,34 +51,42 @@ def parse_records(envelopes: DataFrame, keep: list[str] | None = None, with_elem
     Adds ``oai_id``, ``set_ids``, ``parse_error`` (NULL for a usable document),
     ``header_id``, ``datestamp_text``, ``datestamp`` (timestamp or NULL),
     ``deleted`` and ``dc``, a struct with the texts of each of the 15 DC
-    elements in document order. The parse runs inside the JVM.
+    elements in document order. Documents of the common shape are parsed inside the JVM,
+    the few others by a parser that follows namespaces.
 
-    ``with_elements`` also adds ``elements``: every DC child under any name,
-    from the Python parser (only where the document is usable).
+    ``with_elements`` also adds ``elements``: every DC child under any name (only where the
+    document is usable), and leaves all documents to that parser.
     """
     keep = list(keep or [])
     records = spread(oai_records(envelopes))
-    parsed = records.select(
-        *keep, "set_spec", "endpoint", "harvested_at", "page_no",
-        F.col("record.id").alias("oai_id"),
-        F.col("record.set_ids").alias("set_ids"),
-        F.col("record.document").alias("document"),
-        parsed_once(dc_record_native(F.col("record.document"))).alias("p"),
-    )
-    error = (F.when(F.col("document").isNull(), F.lit("document is NULL"))
-             .when(F.col("p").isNull() | F.col("p._corrupt_record").isNotNull(), F.lit("not well-formed XML")))
+    document = F.col("document")
+    whole = records.select(
+        *keep, "set_spec", "endpoint", "harvested_at", "page_no", F.col("record.id").alias("oai_id"),
+        F.col("record.set_ids").alias("set_ids"), F.col("record.document").alias("document"))
+    # One decision per document names the parser that everything about it comes from.
+    common = F.lit(False) if with_elements else F.coalesce(common_record(document), F.lit(False))
+    parsed = (whole.withColumn("common", common)
+              .withColumn("other", dc_record(F.when(~F.col("common"), document)))
+              .select("*", parsed_once(dc_record_native(F.when(F.col("common"), document))).alias("p")))
+    broken = F.when(F.col("common"), F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()).otherwise(
+        F.col("other.parse_error").isNotNull())
+    error = (F.when(document.isNull(), F.lit("document is NULL")).when(broken, F.lit("not well-formed XML")))
+    elements = F.map_from_entries("other.elements")
+
+    def either(native, other):
+        return F.when(error.isNull(), F.when(F.col("common"), native).otherwise(other))
+
+    stamp = either(F.col("p.header.datestamp"), F.col("other.datestamp"))
     out = parsed.select(
         *keep, "set_spec", "endpoint", "harvested_at", "page_no", "oai_id", "set_ids", "document",
         error.alias("parse_error"),
-        F.when(error.isNull(), F.col("p.header.identifier")).alias("header_id"),
-        F.when(error.isNull(), F.col("p.header.datestamp")).alias("datestamp_text"),
-        F.when(error.isNull(), oai_timestamp(F.col("p.header.datestamp"))).alias("datestamp"),
-        F.coalesce(F.col("p.header._status") == F.lit("deleted"), F.lit(False)).alias("deleted"),
-        F.when(error.isNull(), F.col("p.metadata.dc")).alias("dc"),
-    )
-    if with_elements:
-        parsed_any = dc_record(F.when(F.col("parse_error").isNull(), F.col("document")))
-        out = spread(out).withColumn("elements", F.map_from_entries(parsed_any["elements"]))
+        either(F.col("p.header.identifier"), F.col("other.header_id")).alias("header_id"),
+        stamp.alias("datestamp_text"), oai_timestamp(stamp).alias("datestamp"),
+        F.coalesce(either(F.col("p.header._status") == F.lit("deleted"), F.col("other.deleted")),
+                   F.lit(False)).alias("deleted"),
+        either(F.col("p.metadata.dc"),
+               F.struct(*(F.try_element_at(elements, F.lit(e)).alias(e) for e in DC_ELEMENTS))).alias("dc"),
+        *([F.when(error.isNull(), elements).alias("elements")] if with_elements else []))
     return out.drop("document")
 
 

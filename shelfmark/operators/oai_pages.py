@@ -198,7 +198,7 @@ def chain_summary(good: DataFrame, reach: DataFrame) -> DataFrame:
         F.max(F.struct("d", "ends"))["ends"].alias("complete"))
     starts = good.where(F.col("request_token").isNull()).select(
         F.col("page_id").alias("start_id"), "endpoint", "set_spec", F.trim(F.col("complete_list_size")).alias("cls"))
-    declared = F.when(F.col("cls").rlike(r"^[+-]?\d{1,18}$"), F.col("cls").cast("bigint"))
+    declared = F.when(F.col("cls").rlike(r"^[+-]?\d+$"), F.col("cls").try_cast("bigint"))
     return starts.join(per, "start_id").select(
         F.col("start_id").alias("first_page_id"), "endpoint", "set_spec",
         F.col("pages").cast("bigint").alias("pages"), F.col("records").cast("bigint").alias("records"),

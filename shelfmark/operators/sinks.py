@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.session import path_kind
+
 
 def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Write a stage as Parquet and return it read back from the files."""
@@ -41,11 +42,10 @@ class VersionedTable:
         return f"{self.path}/_versions"
 
     def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._log()).agg(F.max("version")).first()
-        except AnalysisException:
+        """The last logged version, None before the first. A log that can't be read raises."""
+        if path_kind(self.spark, self._log()) is None:
             return None
-        return None if row is None else row[0]
+        return self.spark.read.parquet(self._log()).agg(F.max("version")).first()[0]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
@@ -104,10 +104,8 @@ class FolderIndex(IndexSink):
     def documents(self) -> DataFrame:
         """Every document now in the index: appended ones and keyed ones."""
         parts = []
-        try:
+        if path_kind(self.spark, self._appended()):
             parts.append(self.spark.read.parquet(self._appended()).select("_index", "_id", "source"))
-        except AnalysisException:
-            pass
         keyed = VersionedTable(self.spark, f"{self.path}/keyed").read()
         if keyed is not None:
             parts.append(keyed.select("_index", "_id", "source"))
@@ -120,10 +118,13 @@ class FolderIndex(IndexSink):
 
 
 def bulk_bodies(rows, resource: str, id_col: str | None, source_col: str, batch_size: int):
-    """NDJSON request bodies of at most ``batch_size`` index actions each."""
-    lines = []
+    """NDJSON request bodies of at most ``batch_size`` index actions each.
+
+    A resource is ``index/type``; index names can't hold a slash, so only the index is sent.
+    """
+    lines, index = [], resource.split("/", 1)[0]
     for row in rows:
-        meta = {"_index": resource}
+        meta = {"_index": index}
         if id_col:
             meta["_id"] = row[id_col]
         lines.append(json.dumps({"index": meta}))

@@ -20,11 +20,14 @@ TOPIC_STRUCT = "struct<cluster_id:int,score:float>"
 LABELLED_STRUCT = "struct<cluster_id:int,score:float,value:string>"
 
 
-def build_vocabulary(rows: DataFrame, tokens: str, row_id: str, size: int = 1000) -> DataFrame:
+def build_vocabulary(rows: DataFrame, tokens: str, size: int = 1000) -> DataFrame:
     """(term_id, term, tf, df): terms ranked by total count, then by term."""
-    per_row = (rows.select(row_id, F.explode(tokens).alias("term"))
-               .groupBy(row_id, "term").agg(F.count(F.lit(1)).alias("n")))
-    counts = per_row.groupBy("term").agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
+    # A row's tokens stand in one array, so its distinct terms need no grouping by row: each
+    # token counts once for tf and each distinct term once for df, in one aggregate by term.
+    seen = F.concat(F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+                    F.transform(F.array_distinct(tokens),
+                                lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    counts = rows.select(F.inline(seen)).groupBy("term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df"))
     order = [F.desc("tf"), F.asc("term")]
     top = counts.orderBy(*order).limit(size)
     ranked = top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_id"),

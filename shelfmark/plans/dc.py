@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.xml_records import dc_record_native, parsed_once
 from shelfmark.operators import dublin_core as dc
-from shelfmark.operators.joins import join_small
 from shelfmark.operators.sinks import FolderIndex, VersionedTable, write_stage
 from shelfmark.operators.similarity import near_duplicate_pairs
 from shelfmark.session import run_dir
@@ -226,7 +225,7 @@ def harvest_enabled_targets(spark: SparkSession, folder: str) -> DataFrame:
     written as Parquet with one folder per target."""
     targets = read_table(spark, folder, "harvest_targets").where(F.col("enabled"))
     targets = targets.select("endpoint", "set_spec", "target_id", "index_resource")
-    env = join_small(_envelopes(spark, folder), targets, ["endpoint", "set_spec"])
+    env = _envelopes(spark, folder).join(targets, ["endpoint", "set_spec"])
     parsed = dc.parse_records(env, keep=["target_id", "index_resource"])
     rows = parsed.select("target_id", "index_resource", "oai_id", *dc.dc_columns(), "parse_error")
     out = run_dir(spark, "dc_by_target")

@@ -30,7 +30,7 @@ def dc_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def topic_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each current record with its four strongest topics and their word lists."""
     rows = dc_tokens(spark, folder)
-    vocab = write_stage(tp.build_vocabulary(rows, "tokens", "row_id", VOCABULARY_SIZE),
+    vocab = write_stage(tp.build_vocabulary(rows, "tokens", VOCABULARY_SIZE),
                         run_dir(spark, "dc_vocabulary"))
     vectors = tp.count_vectors(rows, "tokens", tp.vocabulary_terms(vocab), 1)
     lda = tp.fit_lda(vectors, DC_TOPICS, DC_ITERATIONS, SEED, order_by=["row_id"])

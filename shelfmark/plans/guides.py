@@ -145,7 +145,7 @@ def token_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     rows = rows if rows is not None else token_stage(spark, folder)
-    return tp.build_vocabulary(rows, "tokens", "row_id", VOCABULARY_SIZE)
+    return tp.build_vocabulary(rows, "tokens", VOCABULARY_SIZE)
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/shelfmark/{job}/{uuid.uuid4().hex}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file", or None where nothing is, on any file system Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(place):
+        return None
+    return "folder" if files.getFileStatus(place).isDirectory() else "file"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of one table of a data folder: ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -88,21 +88,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame that has fewer partitions than the cluster has cores.
+    """Deal rows out evenly before a costly parse.
 
     A file with a single row group is read by a single task; the per-document
-    parsing after it should not be. Inputs already split widely pass unchanged,
-    so large scans pay no extra shuffle.
+    parsing after it should not be. The number of partitions is the configured one
+    (at least one per core), so planning never has to run what comes before.
     """
     spark = df.sparkSession
-    target = min_partitions or parallelism(spark)
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(min_partitions or max(parallelism(spark), configured))
 
 
 def read_guide_list_json(spark: SparkSession, path: str) -> DataFrame:

@@ -1,3 +1,7 @@
+from pathlib import Path
+
+import pytest
+
 from shelfmark.operators.sinks import FolderIndex, VersionedTable
 
 
@@ -30,7 +34,17 @@ def test_bulk_bodies_pair_actions_with_sources():
     bodies = list(bulk_bodies(rows, "marc/record", "_id", "source", 2))
     assert len(bodies) == 3
     lines = b"".join(bodies).decode().splitlines()
-    assert json.loads(lines[0]) == {"index": {"_index": "marc/record", "_id": "0"}}
+    assert json.loads(lines[0]) == {"index": {"_index": "marc", "_id": "0"}}
     assert json.loads(lines[9]) == {"n": 4}
     plain = b"".join(bulk_bodies(rows, "dc", None, "source", 100)).decode().splitlines()
     assert json.loads(plain[0]) == {"index": {"_index": "dc"}} and len(plain) == 10
+
+
+def test_a_log_that_cannot_be_read_is_not_taken_for_a_new_table(spark, scratch):
+    table = VersionedTable(spark, scratch + "/t")
+    assert table.latest_version() is None
+    (Path(scratch) / "t" / "_versions").mkdir(parents=True)
+    (Path(scratch) / "t" / "_versions" / "part-0.parquet").write_text("not Parquet")
+    with pytest.raises(Exception):
+        table.commit(spark.range(3).toDF("id"))
+    assert not (Path(scratch) / "t" / "v00000001").exists()

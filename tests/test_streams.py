@@ -1,7 +1,9 @@
 import pyarrow.parquet as pq
+import pytest
 
 from shelfmark.plans import dc as dc_plans
 from shelfmark.streaming import fetch_log, harvest
+from shelfmark.streaming.tables import file_stream, run_available
 
 
 def split_table(src, folder, parts):
@@ -124,3 +126,12 @@ def test_hourly_stream_equals_batch_counts(spark, odd, scratch):
             c[2] += int(p["parse_error"] is None and bool(p["deleted"]))
         c[3] += int(e["error"] is not None)
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_a_folder_table_is_streamed_by_a_path_with_a_scheme(spark, scratch):
+    spark.range(20).repartition(3).write.parquet(scratch + "/t.parquet")
+    rows = file_stream(spark, f"file://{scratch}/t.parquet", "id long")
+    run_available(rows.writeStream.format("parquet").option("path", scratch + "/out"), scratch + "/state")
+    assert spark.read.parquet(scratch + "/out").count() == 20
+    with pytest.raises(FileNotFoundError):
+        file_stream(spark, f"file://{scratch}/absent.parquet", "id long")

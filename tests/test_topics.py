@@ -24,9 +24,9 @@ def test_nth_lowest_and_labels(spark):
 def test_vocabulary_ranks_by_count_then_term(spark):
     rows = spark.createDataFrame([(1, ["a"] * 10 + ["b"] * 9), (2, ["b"] * 9 + ["c"]), (3, ["d", "c"])],
                                  "row_id long, tokens array<string>")
-    vocab = tp.build_vocabulary(rows, "tokens", "row_id", 3).orderBy("term_id").collect()
+    vocab = tp.build_vocabulary(rows, "tokens", 3).orderBy("term_id").collect()
     assert [(r["term"], r["tf"], r["df"]) for r in vocab] == [("b", 18, 2), ("a", 10, 1), ("c", 2, 2)]
-    counts = tp.term_counts(rows, "tokens", ["row_id"], tp.build_vocabulary(rows, "tokens", "row_id", 3), 10)
+    counts = tp.term_counts(rows, "tokens", ["row_id"], tp.build_vocabulary(rows, "tokens", 3), 10)
     assert {(r["row_id"], r["term"], r["count"]) for r in counts.collect()} == {(1, "a", 10)}
 
 
@@ -45,7 +45,7 @@ def small_model(spark):
         docs.append((i, [words[(i + j) % 4] for j in range(12)]))
     docs.append((60, ["unknown"]))
     rows = spark.createDataFrame(docs, "row_id long, tokens array<string>")
-    vocab = tp.build_vocabulary(rows, "tokens", "row_id", 100)
+    vocab = tp.build_vocabulary(rows, "tokens", 100)
     vectors = tp.count_vectors(rows.where(F.col("row_id") < 60).unionByName(
         rows.where(F.col("row_id") == 60)), "tokens", tp.vocabulary_terms(vocab.where(F.col("term") != "unknown")), 1)
     model = tp.fit_lda(vectors, 2, 30, seed=3, order_by=["row_id"], partitions=2)
