@@ -6,7 +6,8 @@ they are narrowed down first, without losing any:
 
 1. Each string's key is the least hash among the short strings inside it. Neighbouring
    strings mostly share their key, so a text has few keys, and equal strings have equal keys.
-2. Keys seen in two documents or more set a bit in a table of fixed size.
+2. Keys seen in two documents or more set a bit in a table of fixed size. For this, each task sends
+   its keys sorted and packed, a few bytes for each.
 3. Only passages whose keys are set there are sent on, grouped by key. In each group the strings at
    all their bytes are sorted, and each is traced to the smallest document that holds it.
 4. The repeated stretches return to their texts and are cut out.
@@ -27,7 +28,9 @@ LENGTH = 50
 SHORT = 20
 #: The table of repeated keys has 2**TABLE_BITS bits, 32 MB; more keys than it can tell apart cost time, not results.
 TABLE_BITS = 28
-PAGE_BITS = 18
+#: Keys are compared by page, a page at a time; 2**PAGE_BITS pages.
+PAGE_BITS = 16
+PACK_KEYS = 4_000_000
 PACK_ROWS = 20_000
 
 _RNG = np.random.default_rng(50)
@@ -75,45 +78,63 @@ def _texts(docs: DataFrame) -> DataFrame:
                        text.alias("text"))
 
 
+def packed_keys(keys: list[np.ndarray]) -> pa.RecordBatch:
+    """The distinct keys of several texts by page, 4 bytes each; a key of two texts or more stands there twice."""
+    # Keys are minima, so only their lower bits are spread evenly.
+    key = np.sort(np.concatenate(keys) & np.uint64((1 << 32 + PAGE_BITS) - 1))
+    third = np.zeros(len(key), bool)
+    third[2:] = key[2:] == key[:-2]
+    key = key[~third]
+    page = (key >> np.uint64(32)).astype(np.int32)
+    first = np.flatnonzero(np.r_[True, page[1:] != page[:-1]])
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(key)], pa.int32()), pa.array(key.astype(np.uint32).view(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(page[first]), lists], names=["page", "keys"])
+
+
 def repeated_key_table(texts: DataFrame) -> np.ndarray:
-    """A bit for each key that occurs in two documents or more, packed eight to a byte."""
+    """A bit for each key that occurs in two rows or more, packed eight to a byte."""
+    slots = 1 << (TABLE_BITS - PAGE_BITS)
 
     def keys(batches):
+        held, size = [], 0
         for batch in batches:
-            found, owner = [np.zeros(0, np.uint64)], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found.append(np.unique(passages(text)[0]))
-                owner.append(np.full(len(found[-1]), doc, np.int64))
-            key, owner = np.concatenate(found), np.concatenate([np.zeros(0, np.int64), *owner])
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            # The smallest and the largest document of a key are enough.
-            new = np.ones(len(key) + 1, bool)
-            new[1:-1] = key[1:] != key[:-1]
-            ends = new[:-1] | new[1:]
-            # 40 bits tell keys apart well enough here, and shorter keys make a smaller shuffle.
-            short = key[ends] & np.uint64((1 << 40) - 1)
-            yield pa.RecordBatch.from_pydict({"key": short.view(np.int64), "doc_id": owner[ends]})
+            for text in batch.column("text").to_pylist():
+                held.append(np.unique(passages(text)[0]))
+                size += len(held[-1])
+                if size > PACK_KEYS:
+                    yield packed_keys(held)
+                    held, size = [], 0
+        if held:
+            yield packed_keys(held)
+
+    def flat(batches):
+        for batch in batches:
+            lists = batch.column("keys")
+            yield {"page": np.repeat(batch.column("page").to_numpy(), lists.value_lengths().to_numpy()),
+                   "key": lists.flatten().to_numpy().view(np.uint32)}
 
     def pages(batches):
-        built = {}
-        for batch in batches:
-            slots = batch.column("slot").to_numpy()
-            for page in np.unique(slots >> PAGE_BITS).tolist():
-                bits = built.setdefault(page, np.zeros(1 << PAGE_BITS, bool))
-                bits[slots[slots >> PAGE_BITS == page] & ((1 << PAGE_BITS) - 1)] = True
-        yield pa.RecordBatch.from_pydict({"page": pa.array(list(built), pa.int64()),
-                                          "bits": pa.array([np.packbits(b).tobytes() for b in built.values()], pa.binary())})
-
-    slots = (texts.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
-             .groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-             # Keys are minima, so only their lower bits are spread evenly.
-             .select(F.col("key").bitwiseAND(F.lit((1 << TABLE_BITS) - 1).cast("long")).alias("slot")))
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for row in (slots.repartition(F.shiftright("slot", PAGE_BITS))
-                .mapInArrow(pages, "page long, bits binary").toLocalIterator()):
-        table[row.page << (PAGE_BITS - 3):(row.page + 1) << (PAGE_BITS - 3)] = np.frombuffer(row.bits, np.uint8)
-    return table
+        for rows in whole_groups(flat(batches), ["page"]):
+            key = np.sort(rows["page"].astype(np.uint64) << np.uint64(32) | rows["key"])
+            key = key[1:][key[1:] == key[:-1]]
+            page, at = np.unique((key >> np.uint64(32)).astype(np.int32), return_inverse=True)
+            bits = np.zeros((len(page), slots), bool)
+            bits[at, (key & np.uint64(slots - 1)).astype(np.int64)] = True
+            yield pa.RecordBatch.from_pydict({"page": page, "bits": pa.array([r.tobytes() for r in np.packbits(bits, axis=1)], pa.binary())})
+
+    found = (texts.select("text").mapInArrow(keys, "page int, keys array<int>")
+             .repartition("page").sortWithinPartitions("page").mapInArrow(pages, "page int, bits binary")).toArrow()
+    table = np.zeros((1 << PAGE_BITS, slots // 8), np.uint8)
+    for page, bits in zip(found["page"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        table[page] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def table_slots(key: np.ndarray) -> np.ndarray:
+    """The bit of each key in the table: its page, then its lowest bits."""
+    low = TABLE_BITS - PAGE_BITS
+    page = key >> np.uint64(32) & np.uint64((1 << PAGE_BITS) - 1)
+    return page << np.uint64(low) | key & np.uint64((1 << low) - 1)
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -132,7 +153,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, copy, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True):
                 key, first, last = passages(text)
-                slot = key & np.uint64((1 << TABLE_BITS) - 1)
+                slot = table_slots(key)
                 for k in np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1):
                     rows.append((int(key[k].astype(np.uint32).view(np.int32)), doc, copy, int(first[k]), text[first[k]:last[k] + LENGTH]))
                 if len(rows) > PACK_ROWS:
