@@ -352,11 +352,11 @@ def parse_marc_record(chunk: str | None, ns_decls: str | None) -> dict:
         return {"ok": False, "marc": False, "leader": None, "fields": None}
     rec = wrapper[0]
     is_marc = local_name(rec.tag) == "record" and namespace(rec.tag) == MARC_NS
-    leader = None
+    leader = ""
     fields = []
     for el in rec:
         name = local_name(el.tag)
-        if name == "leader" and leader is None:
+        if name == "leader" and not leader:
             leader = el.text or ""
         elif name == "controlfield":
             fields.append({"tag": el.get("tag"), "control": True, "value": el.text or "",
@@ -395,6 +395,12 @@ MARC_XML_SCHEMA = T.StructType([
 ])
 
 
+def mixes_fields(chunk: Column) -> Column:
+    """Whether a record may have a control field after a data field, or no content at all."""
+    from_first = F.substr(chunk, F.length(F.substring_index(chunk, "datafield", 1)) + 1)
+    return from_first.contains("controlfield") | chunk.endswith("/>")
+
+
 def _bound_namespace(chunk: Column, ns_decls: Column) -> Column:
     """Namespace URI bound to the prefix of the chunk's root element: from its own
     start tag, else from the file root's declarations."""
@@ -416,7 +422,7 @@ def marc_fields(x: Column, chunk: Column, ns_decls: Column) -> Column:
     """The struct of ``marc_record`` from a ``marc_xml`` parse (read it from a column,
     so the parse itself runs once).
 
-    Control fields come before data fields, as MARCXML lays them out.
+    Control fields come before data fields; see ``mixes_fields`` for records laid out otherwise.
     """
     rec = x["record"]
     control = F.transform(F.coalesce(rec["controlfield"], F.array()), lambda c: F.struct(

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
-from shelfmark.functions.xml_records import marc_fields, marc_xml, parsed_once, well_formed
+from shelfmark.functions.xml_records import marc_fields, marc_record, marc_xml, mixes_fields, parsed_once, well_formed
 from shelfmark.session import parallelism
 
-# A record element with any namespace prefix, through its closing tag.
-RECORD_ELEMENT = r"(?s)<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?>.*?</(?:[A-Za-z_][\w.\-]*:)?record\s*>"
+# Comments and CDATA sections (group 1), whose content is no markup, or a record element with any
+# namespace prefix: self-closed, or through its closing tag.
+RECORD_ELEMENT = (r"(?s)(<!--.*?-->|<!\[CDATA\[.*?\]\]>)|<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?/>"
+                  r"|<(?:[A-Za-z_][\w.\-]*:)?record(?:\s[^>]*)?>.*?</(?:[A-Za-z_][\w.\-]*:)?record\s*>")
 # The attributes of the document's root start tag, after any prolog.
 ROOT_ATTRIBUTES = r"^\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<[A-Za-z_][\w.:\-]*([^>]*)>"
 NS_DECLARATION = r"""(xmlns(?::[\w.\-]+)?\s*=\s*(?:"[^"]*"|'[^']*'))"""
@@ -51,8 +53,8 @@ def decode_exports(files: DataFrame) -> DataFrame:
         F.array_join(F.regexp_extract_all(
             F.regexp_extract(F.col("text"), ROOT_ATTRIBUTES, 1), F.lit(NS_DECLARATION), 1),
             " ").alias("ns_decls"),
-        well_formed(F.regexp_replace(F.col("text"), RECORD_ELEMENT, "")).alias("skeleton_ok"),
-        F.regexp_extract_all(F.col("text"), F.lit(RECORD_ELEMENT), 0).alias("chunks"),
+        well_formed(F.regexp_replace(F.col("text"), RECORD_ELEMENT, "$1")).alias("skeleton_ok"),
+        F.filter(F.regexp_extract_all(F.col("text"), F.lit(RECORD_ELEMENT), 0), lambda c: ~c.startswith("<!")).alias("chunks"),
     )
 
 
@@ -67,12 +69,15 @@ def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFram
     chunks = decoded.select("path", "modified_at", "repaired", "skeleton_ok", "ns_decls",
                             F.posexplode_outer("chunks").alias("pos", "chunk"))
     chunks = chunks.repartition(n, "path", "pos")
-    raw = chunks.select("path", "modified_at", "repaired", "skeleton_ok", "pos", "chunk", "ns_decls",
-                        parsed_once(marc_xml(F.col("chunk"), F.col("ns_decls"))).alias("x"))
+    # The JVM parse groups fields by kind, so records that mix them are parsed in document order instead.
+    mixed = mixes_fields(F.col("chunk"))
+    raw = chunks.select("path", "modified_at", "repaired", "skeleton_ok", "pos", "chunk", "ns_decls", mixed.alias("mixed"),
+                        marc_record(F.when(mixed, F.col("chunk")), F.when(mixed, F.col("ns_decls"))).alias("in_order"))
+    raw = raw.select("*", parsed_once(marc_xml(F.when(~F.col("mixed"), F.col("chunk")), F.col("ns_decls"))).alias("x"))
     return raw.select("path", "modified_at", "repaired", "skeleton_ok",
                       (F.col("pos") + 1).cast("int").alias("position"),
                       (F.instr(F.col("chunk"), "\ufffd") > 0).alias("replaced_chars"),
-                      F.when(F.col("chunk").isNotNull(),
+                      F.when(F.col("mixed"), F.col("in_order")).when(F.col("chunk").isNotNull(),
                              marc_fields(F.col("x"), F.col("chunk"), F.col("ns_decls"))).alias("p"))
 
 

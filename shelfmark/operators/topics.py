@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOPIC_STRUCT = "struct<cluster_id:int,score:float>"
+LDA_PARTITIONS = 16
 LABELLED_STRUCT = "struct<cluster_id:int,score:float,value:string>"
 
 
@@ -42,12 +43,16 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
 
 def term_counts(rows: DataFrame, tokens: str, keys: list[str], vocabulary: DataFrame,
                 min_tf: int = 1) -> DataFrame:
-    """(keys..., term_id, term, count) for vocabulary terms counted at least ``min_tf`` times."""
-    vocab = F.broadcast(vocabulary.select("term_id", "term"))
-    exploded = rows.select(*keys, F.explode(tokens).alias("term"))
-    counted = exploded.join(vocab, "term").groupBy(*keys, "term_id", "term").agg(
-        F.count(F.lit(1)).alias("count"))
-    return counted.where(F.col("count") >= min_tf)
+    """(keys..., term_id, term, count) for vocabulary terms counted at least ``min_tf`` times in a row.
+
+    The counts are read off each row's own vector, so no tokens are shuffled.
+    """
+    terms = vocabulary_terms(vocabulary)
+    vector = F.unwrap_udt(F.col("_vector"))
+    counted = count_vectors(rows.select(*keys, tokens), tokens, terms, min_tf, "_vector").select(
+        *keys, F.inline(F.arrays_zip(vector["indices"].alias("term_id"), vector["values"].alias("count"))))
+    return counted.select(*keys, "term_id", F.get(F.lit(terms), F.col("term_id")).alias("term"),
+                          F.col("count").cast("bigint").alias("count"))
 
 
 def count_vectors(rows: DataFrame, tokens: str, terms: list[str], min_tf: float = 1.0,
@@ -57,23 +62,16 @@ def count_vectors(rows: DataFrame, tokens: str, terms: list[str], min_tf: float
     return model.transform(rows)
 
 
-def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = 7, order_by: list[str] | None = None,
-            partitions: int | None = None, features: str = "features",
-            rows_per_partition: int = 20_000) -> LocalLDAModel:
+def fit_lda(vectors: DataFrame, k: int, max_iter: int, order_by: list[str], seed: int = 7,
+            partitions: int = LDA_PARTITIONS, features: str = "features") -> LocalLDAModel:
     """Online LDA with 5% mini-batches over a fixed partitioning and row order.
 
-    ``partitions`` defaults to one per ``rows_per_partition`` documents, at most
-    ``spark.sql.shuffle.partitions``: the same data and configuration always
-    give the same partitions, so a rerun sees the same mini-batches.
+    Rows are dealt and sorted by a hash of the ``order_by`` columns, which must tell different
+    rows apart. The mini-batches then depend on the rows and on ``partitions`` alone, not on how
+    the input happens to be split. Raise ``partitions`` for corpora that need more tasks.
     """
-    order_by = order_by or []
-    if partitions is None:
-        most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        rows = vectors.count()
-        partitions = max(1, min(most, -(-rows // rows_per_partition)))
-    data = vectors.select(*order_by, features)
-    if order_by:
-        data = data.repartition(partitions, *order_by).sortWithinPartitions(*order_by)
+    data = (vectors.select(F.xxhash64(*order_by).alias("key"), features)
+            .repartition(partitions, "key").sortWithinPartitions("key"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=0.05,

@@ -24,7 +24,7 @@ def dc_tokens(spark: SparkSession, folder: str) -> DataFrame:
                        F.coalesce("description", F.lit("")))
     tok = cur.select("oai_id", tokenize_words(text).alias("word_tokens"))
     rows = remove_stop_words(tok, "word_tokens", "tokens", []).drop("word_tokens")
-    return write_stage(rows.withColumn("row_id", F.monotonically_increasing_id()), run_dir(spark, "dc_tokens"))
+    return write_stage(rows, run_dir(spark, "dc_tokens"))
 
 
 def topic_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def topic_labels(spark: SparkSession, folder: str) -> DataFrame:
     vocab = write_stage(tp.build_vocabulary(rows, "tokens", VOCABULARY_SIZE),
                         run_dir(spark, "dc_vocabulary"))
     vectors = tp.count_vectors(rows, "tokens", tp.vocabulary_terms(vocab), 1)
-    lda = tp.fit_lda(vectors, DC_TOPICS, DC_ITERATIONS, SEED, order_by=["row_id"])
+    lda = tp.fit_lda(vectors, DC_TOPICS, DC_ITERATIONS, ["oai_id"], SEED)
     labels = tp.topic_words(tp.describe_topics(lda, vocab, 20))
     mixed = tp.topic_distribution(lda, vectors)
     return mixed.select("oai_id", *tp.labelled_top_topics(F.col("mixture"), labels))

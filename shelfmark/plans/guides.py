@@ -138,9 +138,8 @@ def guide_tokens_from(page_rows: DataFrame) -> DataFrame:
 
 
 def token_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Guide tokens with a row id, written once so every later step reads the same rows."""
-    t = tokens(spark, folder).withColumn("row_id", F.monotonically_increasing_id())
-    return write_stage(t, run_dir(spark, "guide_tokens"))
+    """Guide tokens, written once so every later step reads the same rows."""
+    return write_stage(tokens(spark, folder), run_dir(spark, "guide_tokens"))
 
 
 def vocabulary(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
@@ -152,8 +151,8 @@ def count_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary terms reaching ten occurrences in a page, with their counts."""
     rows = token_stage(spark, folder)
     vocab = vocabulary(spark, folder, rows)
-    counted = tp.term_counts(rows, "tokens", ["row_id", "guide_id", "page_id"], vocab, GUIDE_MIN_TF)
-    return counted.select("guide_id", "page_id", "term_id", "term", F.col("count").cast("bigint").alias("count"))
+    counted = tp.term_counts(rows, "tokens", ["guide_id", "page_id"], vocab, GUIDE_MIN_TF)
+    return counted.select("guide_id", "page_id", "term_id", "term", "count")
 
 
 def model(spark: SparkSession, folder: str):
@@ -162,7 +161,7 @@ def model(spark: SparkSession, folder: str):
     vocab = write_stage(vocabulary(spark, folder, rows), run_dir(spark, "guide_vocabulary"))
     terms = tp.vocabulary_terms(vocab)
     vectors = tp.count_vectors(rows, "tokens", terms, GUIDE_MIN_TF)
-    lda = tp.fit_lda(vectors, GUIDE_TOPICS, GUIDE_ITERATIONS, SEED, order_by=["row_id"])
+    lda = tp.fit_lda(vectors, GUIDE_TOPICS, GUIDE_ITERATIONS, ["guide_id", "page_id", "tokens"], SEED)
     topic_terms = tp.describe_topics(lda, vocab, TOPIC_TERMS)
     return rows, vocab, vectors, lda, topic_terms
 

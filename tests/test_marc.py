@@ -171,3 +171,19 @@ def test_shared_titles(spark):
                                  "id string, titles array<string>")
     got = [(r["title_key"], r["ids"], r["records"]) for r in m.shared_titles(rows).collect()]
     assert got == [("maps of x", ["a", "b"], 2)]
+
+
+def test_comments_hide_records_and_fields_keep_their_order(spark):
+    """Made-up export: one record commented out, one in CDATA, one self-closed, one with mixed fields."""
+    field = '<datafield tag="245" ind1=" " ind2=" "><subfield code="a">T</subfield></datafield>'
+    xml = ('<collection xmlns="http://www.loc.gov/MARC21/slim"><!-- <record><leader>x</leader></record> -->'
+           f'<record><leader>a</leader><controlfield tag="001">1</controlfield>{field}</record><record/>'
+           f'<record><leader>b</leader>{field}<controlfield tag="001">2</controlfield>{field}</record>'
+           '<note><![CDATA[<record></record>]]></note></collection>')
+    files = spark.createDataFrame([("marc/exports/a.xml", None, xml.encode())],
+                                  "path string, modified_at timestamp, content binary")
+    parsed = m.parse_exports(m.decode_exports(m.select_exports(files))).orderBy("position")
+    rows = parsed.select("position", "p.ok", "p.marc", "p.leader", "p.fields.tag").collect()
+    assert [tuple(r) for r in rows] == [(1, True, True, "a", ["001", "245"]), (2, True, True, "", []),
+                                        (3, True, True, "b", ["245", "001", "245"])]
+    assert tuple(m.file_status(parsed).first()) == ("marc/exports/a.xml", False, True, 3)

@@ -48,7 +48,7 @@ def small_model(spark):
     vocab = tp.build_vocabulary(rows, "tokens", 100)
     vectors = tp.count_vectors(rows.where(F.col("row_id") < 60).unionByName(
         rows.where(F.col("row_id") == 60)), "tokens", tp.vocabulary_terms(vocab.where(F.col("term") != "unknown")), 1)
-    model = tp.fit_lda(vectors, 2, 30, seed=3, order_by=["row_id"], partitions=2)
+    model = tp.fit_lda(vectors, 2, 30, ["row_id"], seed=3, partitions=2)
     return rows, vocab, vectors, model
 
 
@@ -72,7 +72,22 @@ def test_lda_invariants(small_model):
 
 def test_lda_is_reproducible(small_model):
     rows, vocab, vectors, model = small_model
-    again = tp.fit_lda(vectors, 2, 30, seed=3, order_by=["row_id"], partitions=2)
+    again = tp.fit_lda(vectors, 2, 30, ["row_id"], seed=3, partitions=2)
     a = [r["weight"] for r in tp.describe_topics(model, vocab, 4).orderBy("topic", "rank").collect()]
     b = [r["weight"] for r in tp.describe_topics(again, vocab, 4).orderBy("topic", "rank").collect()]
     assert a == pytest.approx(b)
+
+
+def test_model_does_not_depend_on_how_the_input_is_split(spark, small_model):
+    vectors = small_model[2]
+    one, other = (tp.fit_lda(v, 2, 10, ["row_id"], partitions=3).topicsMatrix().toArray()
+                  for v in (vectors.coalesce(1), vectors.repartition(7)))
+    assert abs(one - other).max() < 1e-6 * one.max()
+
+
+def test_counts_shuffle_no_tokens(spark):
+    rows = spark.createDataFrame([(1, ["a", "b", "a"]), (1, [])], "k int, tokens array<string>")
+    vocab = spark.createDataFrame([(0, "a")], "term_id int, term string")
+    counts = tp.term_counts(rows, "tokens", ["k"], vocab)
+    assert [tuple(r) for r in counts.collect()] == [(1, 0, "a", 2)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
