@@ -72,7 +72,7 @@ class OaiReader(DataSourceReader):
             if set_spec:
                 params["set"] = set_spec
         url = self._request(params)
-        page_no = 0
+        page_no, followed = 0, set()
         while url:
             status, body, failure = None, None, None
             for attempt in range(retries + 1):
@@ -111,6 +111,11 @@ class OaiReader(DataSourceReader):
                            (None if spec is None else spec.text, ET.tostring(el, encoding="unicode")), None)
                 elif name == "resumptionToken":
                     token = el.text or ""
+            if token in followed:
+                yield (set_spec, endpoint, now, page_no, None, None,
+                       ("repeatedToken", f"the list names the token {token} again", url))
+                return
+            followed.add(token)
             page_no += 1
             url = self._request({"verb": verb, "resumptionToken": token}) if token else None
 
