@@ -81,11 +81,11 @@ def subject_counts(spark: SparkSession, folder: str, top: int = 100) -> DataFram
     return dc.ranked_subjects(current_records(spark, folder), top)
 
 
-def approx_distinct_ids_by_set(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct identifiers per set, one pass, no parsing."""
+def approx_distinct_ids_by_set(spark: SparkSession, folder: str, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct identifiers per set, one pass, no parsing; near exact for small sets."""
     env = _envelopes(spark, folder).where(F.col("record.id").isNotNull())
     return env.groupBy("set_spec").agg(
-        F.approx_count_distinct(F.col("record.id"), rsd).cast("double").alias("approx_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("record.id", log_registers)).cast("double").alias("approx_ids"))
 
 
 def description_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
