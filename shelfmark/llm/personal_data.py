@@ -25,6 +25,14 @@ SCORES = {
     "phone": (0.7, ("phone", "tel", "call", "mobile", "fax"), ("isbn", "order")),
     "iban": (0.9, ("iban", "bank", "account", "konto"), ()),
 }
+#: Characters of a bank account number by length, with the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 CONTEXT_CHARS = 40
 CONTEXT_STEP = 0.1
 REDACT_FROM = 0.5
@@ -35,7 +43,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+# What follows the last character may be a word, even without a space, but not a further digit.
+_IBAN_OF = {country: re.compile(r"[A-Z0-9](?: ?[A-Z0-9]){%d}(?![0-9])" % (size - 1))
+            for size, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
 
 
@@ -60,6 +71,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", after)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    after = 0
+    for start in _IBAN.finditer(text):
+        if start.start() >= after and (form := _IBAN_OF.get(start[1])):
+            if (m := form.match(text, start.start())) and mod_97(m[0].replace(" ", "")):
+                after = m.end()
+                yield m.span()
+
+
 def _digits(span: str) -> str:
     return "".join(c for c in span if "0" <= c <= "9")
 
@@ -77,9 +97,7 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if len(code := m[0].replace(" ", "")) <= 34 and mod_97(code):
-            yield "iban", *m.span()
+    yield from (("iban", a, b) for a, b in _ibans(text))
 
 
 def find_spans(text: str | None) -> list[dict]:

@@ -48,6 +48,19 @@ def test_account_numbers_pass_mod_97():
     assert kinds.count("iban") == 1
 
 
+def test_account_numbers_end_where_their_country_says():
+    def ibans(text):
+        return [text[s["start"]:s["end"]] for s in pd_.find_spans(text) if s["kind"] == "iban"]
+    de, gb, fr = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"
+    for code in (de, gb, fr, "NO9386011117947", "MT84MALT011000012345MTLCAST001S"):
+        for after in ("", " BIC COBADEFFXXX", " 12 EUR", "BIC: COBADEFF", ".", "\n" + code):
+            assert ibans(f"IBAN {code}{after}")[0] == code
+    assert ibans(f"{de} {gb} {fr}") == [de, gb, fr]
+    assert ibans(f"DE12 {de}") == [de]
+    assert ibans(f"{de}1") == ibans(f"X{de}") == []
+    assert pd_.redact(f"IBAN {de} BIC COBADEFFXXX") == "IBAN [IBAN] BIC COBADEFFXXX"
+
+
 def test_context_changes_the_score():
     def score(t):
         return pd_.find_spans(t)[0]["score"]
