@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from shelfmark.llm import licences as lic
 
 
@@ -20,6 +24,44 @@ def test_quoted_sentences_need_their_order():
     assert lic.find_licences(f"{grant}. a. b. c. {notice}.") == []
 
 
+@pytest.mark.parametrize(("licence", "text"), [
+    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", "This project is licensed under the MIT License - see the LICENSE.md file for details."),
+    ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020"),
+    ("BSD", "Released under the BSD 3-Clause License."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+     "the following conditions\nare met:\n\n1. Redistributions of source code must retain the above copyright\n   notice, "
+     "this list of conditions and the following disclaimer."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+     "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not"),
+    ("MPL", "Mozilla Public License Version 2.0\n==================================\n"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n"),
+    ("LGPL", "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+    ("AGPL", "Licensed under AGPL-3.0."),
+    ("GPL", "SPDX-License-Identifier: GPL-2.0-or-later\n"),
+    ("CC0", "Released under CC0 1.0."),
+    ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-SA", "Licensed under CC BY-NC-SA 4.0"),
+])
+def test_published_wording(licence, text):
+    assert [x["licence"] for x in lic.find_licences(text)] == [licence]
+
+
+def test_several_names_in_one_sentence():
+    assert found("Dual-licensed under the MIT License and the Apache License, Version 2.0.") == [
+        ("MIT", "Dual-licensed under the MIT License"), ("Apache", "Apache License, Version 2.0")]
+    assert found("Studies published under Mitchell at MIT. Available under mitigation.") == []
+
+
+def test_long_runs_take_linear_time():
+    began = time.time()
+    for run in (". " * 100_000, "the " * 50_000, "under the " * 20_000, "\n" * 200_000, "MIT License\n\n" * 5_000):
+        lic.find_licences("license. " + run)
+    assert time.time() - began < 20
+
+
 def test_report(spark, tmp_path):
     rows = [(1, "Licensed under the Apache License, Version 2.0."), (2, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
