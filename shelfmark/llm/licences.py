@@ -54,7 +54,10 @@ SENTENCES = {
                    "substantial portions of the software",),
     "as-is": ("the software is provided as is without warranty of any kind express or implied including but not "
               "limited to the warranties of merchantability fitness for a particular purpose and noninfringement",),
-    "apache-copy": ("you may obtain a copy of the license at http www apache org licenses license N N",),
+    "apache-use": ("you may not use this file except in compliance with the license",),
+    "apache-copy": ("you may obtain a copy of the license at http www apache org licenses license N N",
+                    "you may obtain a copy of the license at https www apache org licenses license N N",
+                    "you may obtain a copy of the license at"),
     "bsd-grant": ("redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met",),
     "bsd-source": ("redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -71,6 +74,7 @@ SENTENCES = {
 RULES = (
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
     (("mit-grant", "mit-notice"), "MIT"),
+    (("apache-name", "apache-use", "apache-copy"), "Apache"),
     (("apache-name", "apache-copy"), "Apache"),
     (("bsd-grant", "bsd-source"), "BSD"),
     (("bsd-grant",), "BSD"),
@@ -109,7 +113,7 @@ _VERSION = (rf"(?:(?:{_GAP})?(?:v(?:ersion|\.)?\s?)?\d+(?:\.\d+)*\+?)?(?:{_GAP}(
 _LEAD = re.compile(
     r"(?:\b(?:this|the)\s+(?:[\w-]+\s+){1,3}(?:is|are)\s+)?(?:\b(?:dual|multi)[ -])?"
     r"\b(?:(?:licen[sc]ed|released|distributed|redistributed|published|available|provided|offered|covered|shared|"
-    r"use)\s+(?:[\w-]+\s+){0,3}?under|subject\s+to|bound\s+by|spdx-license-identifier:)(?!\w)", re.IGNORECASE)
+    r"modify\s+it|modify|use)\s+(?:[\w-]+\s+){0,3}?under|subject\s+to|bound\s+by|spdx-license-identifier:)(?!\w)", re.IGNORECASE)
 _NAMED = re.compile(
     rf"(?:{_GAP}(?:the|this|a|an|either|both|terms|and|conditions|of|or|at|your|option|any|later|only|version|licen[sc]es?)\b){{0,12}}"
     rf"{_GAP}(?:{_any_name(slice(1, None))})(?![^\W\d_]{{2}}){_VERSION}", re.IGNORECASE)

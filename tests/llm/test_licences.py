@@ -62,6 +62,26 @@ def test_long_runs_take_linear_time():
     assert time.time() - began < 20
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GNU = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_notices_that_run_over_several_sentences():
+    assert [(x["licence"], x["rule"]) for x in lic.find_licences(APACHE)] == [("Apache", "apache-name apache-use apache-copy")]
+    for mark in ":;":
+        for licence, name in (("GPL", "General Public License"), ("LGPL", "Lesser General Public License"),
+                              ("AGPL", "Affero General Public License")):
+            assert [x["licence"] for x in lic.find_licences(GNU.format(mark, name))] == [licence]
+
+
 def test_report(spark, tmp_path):
     rows = [(1, "Licensed under the Apache License, Version 2.0."), (2, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
