@@ -8,9 +8,13 @@ they are narrowed down first, without losing any:
    strings mostly share their key, so a text has few keys, and equal strings have equal keys.
 2. Keys seen in two documents or more set a bit in a table of fixed size. For this, each task sends
    its keys sorted and packed, a few bytes for each.
-3. Only passages whose keys are set there are sent on, grouped by key. In each group the strings at
-   all their bytes are sorted, and each is traced to the smallest document that holds it.
-4. The repeated stretches return to their texts and are cut out.
+3. Only passages whose keys are set there are sent on, grouped by key. A passage that a task has met
+   in a smaller document is repeated as a whole, so however common it is, each task sends it about
+   once. Common text also has edges, which share a key but run on differently in each document:
+   passages of crowded keys are sent string by string, each grouped by its own hash.
+4. In each group the strings at all bytes are sorted, and each is traced to the smallest document
+   that holds it.
+5. The repeated stretches return to their texts and are cut out.
 """
 
 from __future__ import annotations
@@ -32,6 +36,12 @@ TABLE_BITS = 28
 PAGE_BITS = 16
 PACK_KEYS = 4_000_000
 PACK_ROWS = 20_000
+#: Of a key's texts in one task, the first two are counted and then one in COUNT_EACH. Keys with a count over
+#: CROWDED are crowded, so a group of any other key has at most COUNT_EACH * CROWDED texts.
+COUNT_EACH = 16
+CROWDED = 200
+#: Passages that a task remembers, to send them once.
+REMEMBERED = 200_000
 
 _RNG = np.random.default_rng(50)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -79,20 +89,20 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def packed_keys(keys: list[np.ndarray]) -> pa.RecordBatch:
-    """The distinct keys of several texts by page, 4 bytes each; a key of two texts or more stands there twice."""
+    """The distinct keys of several texts by page, 4 bytes each; a key of several texts stands there by its count."""
     # Keys are minima, so only their lower bits are spread evenly.
     key = np.sort(np.concatenate(keys) & np.uint64((1 << 32 + PAGE_BITS) - 1))
-    third = np.zeros(len(key), bool)
-    third[2:] = key[2:] == key[:-2]
-    key = key[~third]
+    new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    nth = np.arange(len(key)) - np.repeat(new, np.diff(np.r_[new, len(key)]))
+    key = key[(nth < 2) | (nth % COUNT_EACH == 0)]
     page = (key >> np.uint64(32)).astype(np.int32)
     first = np.flatnonzero(np.r_[True, page[1:] != page[:-1]])
     lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(key)], pa.int32()), pa.array(key.astype(np.uint32).view(np.int32)))
     return pa.RecordBatch.from_arrays([pa.array(page[first]), lists], names=["page", "keys"])
 
 
-def repeated_key_table(texts: DataFrame) -> np.ndarray:
-    """A bit for each key that occurs in two rows or more, packed eight to a byte."""
+def repeated_key_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each key that occurs in two rows or more, packed eight to a byte; and the crowded keys, sorted."""
     slots = 1 << (TABLE_BITS - PAGE_BITS)
 
     def keys(batches):
@@ -116,18 +126,22 @@ def repeated_key_table(texts: DataFrame) -> np.ndarray:
     def pages(batches):
         for rows in whole_groups(flat(batches), ["page"]):
             key = np.sort(rows["page"].astype(np.uint64) << np.uint64(32) | rows["key"])
+            crowded = np.unique(key[CROWDED:][key[CROWDED:] == key[:-CROWDED]])
             key = key[1:][key[1:] == key[:-1]]
             page, at = np.unique((key >> np.uint64(32)).astype(np.int32), return_inverse=True)
             bits = np.zeros((len(page), slots), bool)
             bits[at, (key & np.uint64(slots - 1)).astype(np.int64)] = True
-            yield pa.RecordBatch.from_pydict({"page": page, "bits": pa.array([r.tobytes() for r in np.packbits(bits, axis=1)], pa.binary())})
+            of_page = np.split(crowded, np.searchsorted(crowded, page[1:].astype(np.uint64) << np.uint64(32)))
+            yield pa.RecordBatch.from_pydict({
+                "page": page, "bits": pa.array([r.tobytes() for r in np.packbits(bits, axis=1)], pa.binary()),
+                "crowded": pa.array([k.tobytes() for k in of_page[:len(page)]], pa.binary())})
 
     found = (texts.select("text").mapInArrow(keys, "page int, keys array<int>")
-             .repartition("page").sortWithinPartitions("page").mapInArrow(pages, "page int, bits binary")).toArrow()
+             .repartition("page").sortWithinPartitions("page").mapInArrow(pages, "page int, bits binary, crowded binary")).toArrow()
     table = np.zeros((1 << PAGE_BITS, slots // 8), np.uint8)
     for page, bits in zip(found["page"].to_pylist(), found["bits"].to_pylist(), strict=True):
         table[page] = np.frombuffer(bits, np.uint8)
-    return table.reshape(-1)
+    return table.reshape(-1), np.sort(np.frombuffer(b"".join(found["crowded"].to_pylist()), np.uint64))
 
 
 def table_slots(key: np.ndarray) -> np.ndarray:
@@ -137,25 +151,63 @@ def table_slots(key: np.ndarray) -> np.ndarray:
     return page << np.uint64(low) | key & np.uint64((1 << low) - 1)
 
 
+def is_crowded(key: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    if not len(crowded):
+        return np.zeros(len(key), bool)
+    key = key & np.uint64((1 << 32 + PAGE_BITS) - 1)
+    return crowded[np.minimum(np.searchsorted(crowded, key), len(crowded) - 1)] == key
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """(doc_id, copy, start, end) of byte ranges covered by repeated strings; ranges of a text may overlap."""
     table = texts.sparkSession.sparkContext.broadcast(repeated_key_table(texts))
+    names = ["key", "doc_id", "copy", "start", "end", "part"]
 
     def candidates(batches):
-        bits, names = table.value, ["key", "doc_id", "copy", "start", "part"]
-        kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.binary())
+        bits, crowded = table.value
+        kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.int32(), pa.binary())
 
         def packed(rows):
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-        rows = []
+        rows, least = [], {}
         for batch in batches:
-            for doc, copy, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True):
+            texts = zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True)
+            for doc, copy, text in sorted(texts, key=lambda t: t[0]):
                 key, first, last = passages(text)
                 slot = table_slots(key)
-                for k in np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1):
-                    rows.append((int(key[k].astype(np.uint32).view(np.int32)), doc, copy, int(first[k]), text[first[k]:last[k] + LENGTH]))
+                kept = np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1)
+                key, first, last = key[kept], first[kept].tolist(), last[kept].tolist()
+                single = is_crowded(key, crowded).tolist()
+                strings = Rolling(text).hashes(LENGTH).astype(np.uint32).view(np.int32) if any(single) else None
+                again = []
+
+                def known(start, end):
+                    """Whether a smaller document has this part; its range is then repeated."""
+                    part = text[start:end]
+                    if least.get(part, doc) < doc:
+                        if again and start <= again[-1][1]:
+                            again[-1][1] = max(end, again[-1][1])
+                        else:
+                            again.append([start, end])
+                        return None
+                    least[part] = doc
+                    return part
+
+                for k, a, b, alone in zip(key.astype(np.uint32).view(np.int32).tolist(), first, last, single, strict=True):
+                    if (part := known(a, b + LENGTH)) is None:
+                        continue
+                    if not alone:
+                        rows.append((k, doc, copy, a, b + LENGTH, part))
+                        continue
+                    for at in range(a, b + 1):
+                        if a == b or (part := known(at, at + LENGTH)) is not None:
+                            rows.append((int(strings[at]), doc, copy, at, at + LENGTH, part))
+                # These are only passed on, so any even spread will do.
+                rows += [(hash((doc, a)) % (1 << 31), doc, copy, a, b, None) for a, b in again]
+                if len(least) > REMEMBERED:
+                    least.clear()
                 if len(rows) > PACK_ROWS:
                     yield packed(rows)
                     rows = []
@@ -166,10 +218,17 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         for batch in batches:
             part = np.empty(batch.num_rows, object)
             part[:] = batch.column("part").to_pylist()
-            yield {k: batch.column(k).to_numpy() for k in ("key", "doc_id", "copy", "start")} | {"part": part}
+            yield {k: batch.column(k).to_numpy() for k in ("key", "doc_id", "copy", "start", "end")} | {"part": part}
 
     def trace(batches):
         for rows in whole_groups(chunks(batches), ["key"]):
+            whole = np.array([p is None for p in rows["part"]])
+            if whole.any():
+                yield pa.RecordBatch.from_pydict({k: rows[k][whole].astype(t) for k, t in (
+                    ("doc_id", np.int64), ("copy", np.int16), ("start", np.int64), ("end", np.int64))})
+                rows = {k: v[~whole] for k, v in rows.items()}
+                if whole.all():
+                    continue
             lengths = np.array([len(p) for p in rows["part"]])
             text = b"".join(rows["part"])
             ends = np.cumsum(lengths)
@@ -190,7 +249,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"][at], "copy": rows["copy"][at],
                                               "start": place[begin] + offset, "end": place[stop] + offset + LENGTH})
 
-    return (texts.mapInArrow(candidates, "key int, doc_id long, copy short, start int, part binary")
+    return (texts.mapInArrow(candidates, "key int, doc_id long, copy short, start int, end int, part binary")
             .repartition("key").sortWithinPartitions("key")
             .mapInArrow(trace, "doc_id long, copy short, start long, end long"))
 

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from shelfmark.llm import repeated_text
 
 
@@ -34,6 +36,30 @@ def test_cuts_equal_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == brute(rows)
 
 
+def test_a_very_common_passage_makes_no_large_group(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    whole_groups = repeated_text.whole_groups
+
+    def watched(chunks, keys):
+        for rows in whole_groups(chunks, keys):
+            if keys == ["key"]:
+                sizes.add(int((np.bincount(rows["_group"]) > 700).sum()))
+            yield rows
+
+    monkeypatch.setattr(repeated_text, "whole_groups", watched)
+    monkeypatch.setattr(repeated_text, "CROWDED", 20)
+    rng = random.Random(7)
+    def prose(n):
+        return "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    common, line = prose(200), prose(45)
+    rows = [(k, prose(60) + common + prose(60) + line + prose(rng.randint(0, 40))) for k in range(3000)]
+    rows += [(5000 + k, rows[7 * k][1][20:]) for k in range(100)]
+    rng.shuffle(rows)
+    got = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == brute(rows)
+    assert sizes.value == 0
+
+
 def test_odd_rows(spark):
     long = "0123456789" * 6
     docs = spark.createDataFrame([(None, long), (4, long), (4, long), (5, long)], "doc_id long, text string")
