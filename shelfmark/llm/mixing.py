@@ -30,13 +30,24 @@ TOPIC_PHRASES = {
 MAX_ROUNDS = 60
 TOLERANCE = 1e-3
 NONE = "(none)"
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+            r"\x{20000}-\x{3FFFF}")
+# A space has been counted for the first character after it; marks belong to the character before them.
+_FURTHER = rf"(?=[{UNSPACED}])(?<=[^ \n])\P{{M}}"
+_WORD_AFTER = rf"[{UNSPACED}](?=[\p{{L}}\p{{N}}&&[^{UNSPACED}]])"
 
 
 def count_tokens(text: Column) -> Column:
-    """Spaces and line breaks plus one, a measure of length in words; none in a null or empty text."""
+    """Spaces and line breaks plus one, a measure of length in words; none in a null or empty text.
+
+    In scripts written without spaces, each character counts as a word.
+    """
     bare = F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    unspaced = F.when(F.octet_length(text) > F.char_length(text), F.regexp_count(text, F.lit(_FURTHER))
+                      + F.regexp_count(text, F.lit(_WORD_AFTER))).otherwise(0)
     return F.when(F.coalesce(F.octet_length(text), F.lit(0)) > 0,
-                  F.octet_length(text) - F.octet_length(bare) + 1).otherwise(0).cast("long")
+                  F.octet_length(text) - F.octet_length(bare) + 1 + unspaced).otherwise(0).cast("long")
 
 
 def topic_of(text: Column, phrases: dict[str, tuple[str, ...]] | None = None) -> Column:

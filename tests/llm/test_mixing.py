@@ -36,6 +36,13 @@ def test_drawn_tokens_come_near_the_targets(spark):
     assert all(r.probability == 1 or r.weight == 1 for r in rows)
 
 
+def test_scripts_without_spaces_count_by_character(spark):
+    sizes = {"one two": 2, "déjà vu\nça": 3, "今天天气很好。": 6, "今天 天气": 4, "Hello世界": 3, "世界Hello you": 4, "こんにちは": 5,
+             "ที่นี่": 2, "안녕 하세요": 2, "𠀀𠀁": 2, "": 0}
+    rows = spark.createDataFrame([(t,) for t in sizes], "text string").select("text", mixing.count_tokens(F.col("text")).alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == sizes
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, source string, lang string, tokens string, row string, weight int"
     docs = spark.createDataFrame([(1, None, None, None, "x", "y", 1), (None, "", "web", None, None, None, None),
