@@ -84,8 +84,7 @@ def passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _texts(docs: DataFrame) -> DataFrame:
     # ``copy`` tells rows apart that share a doc_id but not their text.
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("copy"),
-                       text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
 
 
 def packed_keys(keys: list[np.ndarray]) -> pa.RecordBatch:
@@ -165,7 +164,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
 
     def candidates(batches):
         bits, crowded = table.value
-        kinds = (pa.int32(), pa.int64(), pa.int16(), pa.int32(), pa.int32(), pa.binary())
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
 
         def packed(rows):
             return pa.RecordBatch.from_arrays(
@@ -204,8 +203,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
                     for at in range(a, b + 1):
                         if a == b or (part := known(at, at + LENGTH)) is not None:
                             rows.append((int(strings[at]), doc, copy, at, at + LENGTH, part))
-                # These are only passed on, so any even spread will do.
-                rows += [(hash((doc, a)) % (1 << 31), doc, copy, a, b, None) for a, b in again]
+                # These are only passed on; those of one document stay together.
+                rows += [(doc & (1 << 31) - 1, doc, copy, a, b, None) for a, b in again]
                 if len(least) > REMEMBERED:
                     least.clear()
                 if len(rows) > PACK_ROWS:
@@ -225,7 +224,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             whole = np.array([p is None for p in rows["part"]])
             if whole.any():
                 yield pa.RecordBatch.from_pydict({k: rows[k][whole].astype(t) for k, t in (
-                    ("doc_id", np.int64), ("copy", np.int16), ("start", np.int64), ("end", np.int64))})
+                    ("doc_id", np.int64), ("copy", np.int64), ("start", np.int64), ("end", np.int64))})
                 rows = {k: v[~whole] for k, v in rows.items()}
                 if whole.all():
                     continue
@@ -249,9 +248,9 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"][at], "copy": rows["copy"][at],
                                               "start": place[begin] + offset, "end": place[stop] + offset + LENGTH})
 
-    return (texts.mapInArrow(candidates, "key int, doc_id long, copy short, start int, end int, part binary")
+    return (texts.mapInArrow(candidates, "key int, doc_id long, copy long, start int, end int, part binary")
             .repartition("key").sortWithinPartitions("key")
-            .mapInArrow(trace, "doc_id long, copy short, start long, end long"))
+            .mapInArrow(trace, "doc_id long, copy long, start long, end long"))
 
 
 def cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int, bytes]:

@@ -138,10 +138,11 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without all but the first document of each near-duplicate group.
 
     Rows that repeat the kept document's id and text count as one. Rows without a doc_id
-    can't name a group and stay as they are.
+    can't name a group and stay as they are. Texts move once, to meet the ids to keep: that table grows with
+    the documents, so it is never broadcast, however small it is here.
     """
     kept = saved(simhash_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-                 .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "simhash")
+                 .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "simhash").hint("merge")
     single = docs.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
     repeated = docs.join(kept.where("rows > 1").select("doc_id"), "doc_id", "left_semi")
     return (single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -66,3 +66,13 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_removed) for r in repeated_text.without_repeats(docs).collect()), key=str)
     assert got == [(4, 0), (4, 0), (5, 60), (None, 0)]
     assert repeated_text.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_with_one_id_are_told_apart(spark):
+    rng = random.Random(8)
+    shared = "".join(rng.choice("abcdefgh ") for _ in range(80))
+    own = ["".join(rng.choice("ijklmnop ") for _ in range(60)) + "." for _ in range(900)]
+    texts = [t + shared if k % 3 == 0 else shared[:20] + t for k, t in enumerate(own)]
+    docs = spark.createDataFrame([(1, shared)] + [(9, t) for t in texts], "doc_id long, text string")
+    kept = [bytes(r.kept).decode() for r in repeated_text.without_repeats(docs).where("doc_id = 9").collect()]
+    assert sorted(kept) == sorted(t.removesuffix(shared) for t in texts)
