@@ -107,12 +107,13 @@ def common_record(doc: Column) -> Column:
     """Whether an OAI ``<record>`` has the shape that ``dc_record_native`` reads exactly.
 
     One record element and nothing after it, at most one DC block, which stands directly under
-    ``metadata`` in the OAI-DC namespace, no prefix but the declared usual ones, and no comments or
-    CDATA. Other documents need a parser that follows namespaces.
+    ``metadata`` in the OAI-DC namespace, no prefix but the declared usual ones, no comments or CDATA,
+    and no markup within an element's text. Other documents need a parser that follows namespaces.
     """
     blocks = F.regexp_count(doc, F.lit(r"<(?:[\w.-]+:)?dc[\s/>]"))
     usual = doc.rlike(rf'<metadata>\s*<oai_dc:dc\s[^>]*xmlns:oai_dc="{OAI_DC_NS}"')
-    return (doc.rlike(r"^\s*<record[\s>]") & doc.rlike(r"</record>\s*$")
+    within = rf"<(?:dc:)?(?:{'|'.join(DC_ELEMENTS)})(?:\s[^>]*)?(?<!/)>[^<]*<[^/]"
+    return (doc.rlike(r"^\s*<record[\s>]") & ~doc.rlike(within) & doc.rlike(r"</record>\s*$")
             & (F.regexp_count(doc, F.lit(r"</?record[\s/>]")) == 2) & ((blocks == 0) | ((blocks == 1) & usual))
             & ~doc.rlike(r"<!|</?(?!oai_dc:|dc:)[\w.-]+:|\s(?!xmlns:|xml:|xsi:)[\w.-]+:[\w.-]+\s*=\s*[\"']")
             & (~doc.contains("<dc:") | doc.contains(" xmlns:dc="))

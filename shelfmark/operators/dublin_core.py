@@ -45,49 +45,53 @@ def oai_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_OAI_DATESTAMP), parsed)
 
 
-def parse_records(envelopes: DataFrame, keep: list[str] | None = None, with_elements: bool = False) -> DataFrame:
-    """Parse the record document of every record envelope.
+def with_document_fields(rows: DataFrame, document: Column, with_elements: bool = False) -> DataFrame:
+    """``rows`` plus what their OAI record documents hold, parsed once each.
 
-    Adds ``oai_id``, ``set_ids``, ``parse_error`` (NULL for a usable document),
-    ``header_id``, ``datestamp_text``, ``datestamp`` (timestamp or NULL),
-    ``deleted`` and ``dc``, a struct with the texts of each of the 15 DC
-    elements in document order. Documents of the common shape are parsed inside the JVM,
-    the few others by a parser that follows namespaces.
+    This decides for every job whether a document is usable: ``parse_error`` is NULL then. Also adds
+    ``header_id``, ``datestamp_text``, ``datestamp`` (timestamp or NULL), ``deleted`` and ``dc``, a struct with the
+    texts of each of the 15 DC elements in document order. Documents of the common shape are parsed inside
+    the JVM, the few others by a parser that follows namespaces.
 
-    ``with_elements`` also adds ``elements``: every DC child under any name (only where the
-    document is usable), and leaves all documents to that parser.
+    ``with_elements`` also adds ``elements``: every DC child under any name (only where the document is
+    usable), and leaves all documents to that parser.
     """
-    keep = list(keep or [])
-    records = spread(oai_records(envelopes))
-    document = F.col("document")
-    whole = records.select(
-        *keep, "set_spec", "endpoint", "harvested_at", "page_no", F.col("record.id").alias("oai_id"),
-        F.col("record.set_ids").alias("set_ids"), F.col("record.document").alias("document"))
+    columns = rows.columns
+    whole = rows.withColumn("_document", document)
+    document = F.col("_document")
     # One decision per document names the parser that everything about it comes from.
     common = F.lit(False) if with_elements else F.coalesce(common_record(document), F.lit(False))
-    parsed = (whole.withColumn("common", common)
-              .withColumn("other", dc_record(F.when(~F.col("common"), document)))
-              .select("*", parsed_once(dc_record_native(F.when(F.col("common"), document))).alias("p")))
-    broken = F.when(F.col("common"), F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()).otherwise(
-        F.col("other.parse_error").isNotNull())
+    parsed = (whole.withColumn("_common", common)
+              .withColumn("_other", dc_record(F.when(~F.col("_common"), document)))
+              .select("*", parsed_once(dc_record_native(F.when(F.col("_common"), document))).alias("_p")))
+    broken = F.when(F.col("_common"), F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()).otherwise(
+        F.col("_other.parse_error").isNotNull())
     error = (F.when(document.isNull(), F.lit("document is NULL")).when(broken, F.lit("not well-formed XML")))
-    elements = F.map_from_entries("other.elements")
+    elements = F.map_from_entries("_other.elements")
 
     def either(native, other):
-        return F.when(error.isNull(), F.when(F.col("common"), native).otherwise(other))
+        return F.when(error.isNull(), F.when(F.col("_common"), native).otherwise(other))
 
-    stamp = either(F.col("p.header.datestamp"), F.col("other.datestamp"))
-    out = parsed.select(
-        *keep, "set_spec", "endpoint", "harvested_at", "page_no", "oai_id", "set_ids", "document",
-        error.alias("parse_error"),
-        either(F.col("p.header.identifier"), F.col("other.header_id")).alias("header_id"),
+    stamp = either(F.col("_p.header.datestamp"), F.col("_other.datestamp"))
+    return parsed.select(
+        *columns, error.alias("parse_error"),
+        either(F.col("_p.header.identifier"), F.col("_other.header_id")).alias("header_id"),
         stamp.alias("datestamp_text"), oai_timestamp(stamp).alias("datestamp"),
-        F.coalesce(either(F.col("p.header._status") == F.lit("deleted"), F.col("other.deleted")),
+        F.coalesce(either(F.col("_p.header._status") == F.lit("deleted"), F.col("_other.deleted")),
                    F.lit(False)).alias("deleted"),
-        either(F.col("p.metadata.dc"),
+        either(F.col("_p.metadata.dc"),
                F.struct(*(F.try_element_at(elements, F.lit(e)).alias(e) for e in DC_ELEMENTS))).alias("dc"),
         *([F.when(error.isNull(), elements).alias("elements")] if with_elements else []))
-    return out.drop("document")
+
+
+def parse_records(envelopes: DataFrame, keep: list[str] | None = None, with_elements: bool = False) -> DataFrame:
+    """Parse the record document of every record envelope: its delivery, ``oai_id``, ``set_ids`` and the
+    columns of ``with_document_fields``."""
+    records = spread(oai_records(envelopes))
+    whole = records.select(
+        *(keep or []), "set_spec", "endpoint", "harvested_at", "page_no", F.col("record.id").alias("oai_id"),
+        F.col("record.set_ids").alias("set_ids"), F.col("record.document").alias("document"))
+    return with_document_fields(whole, F.col("document"), with_elements).drop("document")
 
 
 def dc_value(name: str, dc: Column | None = None) -> Column:
@@ -207,19 +211,15 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     envelopes can go on to the DC stage and invalid ones to quarantine.
     """
     env = envelopes.withColumn("kind", envelope_kind())
-    p = F.when(F.col("kind") == "record", dc_record_native(F.col("record.document")))
-    env = env.select("*", parsed_once(p).alias("p"))
     is_record = F.col("kind") == "record"
-    unusable = F.col("record.document").isNull() | F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()
+    env = with_document_fields(env, F.when(is_record, F.col("record.document")))
     reason = (
         F.when(F.col("kind") == "invalid", F.lit("envelope does not hold exactly one of record, set, error"))
         .when(is_record & F.col("record.id").isNull(), F.lit("record id is NULL"))
-        .when(is_record & F.col("record.document").isNull(), F.lit("document is NULL"))
-        .when(is_record & unusable, F.lit("not well-formed XML"))
-        .when(is_record & (F.col("p.header.identifier").isNull()
-              | (F.col("p.header.identifier") != F.col("record.id"))),
+        .when(is_record & F.col("parse_error").isNotNull(), F.col("parse_error"))
+        .when(is_record & (F.col("header_id").isNull() | (F.col("header_id") != F.col("record.id"))),
               F.lit("header identifier differs from record id"))
-        .when(is_record & (F.coalesce(F.col("p.header.datestamp"), F.lit("")) == ""),
+        .when(is_record & (F.coalesce(F.col("datestamp_text"), F.lit("")) == ""),
               F.lit("header has no datestamp"))
         .when((F.col("kind") == "set") & F.col("set.id").isNull(), F.lit("set id is NULL"))
         .when((F.col("kind") == "error") & F.col("error.code").isNull(), F.lit("error code is NULL"))
@@ -231,7 +231,7 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         F.col("record.id").alias("oai_id"),
         "kind",
         valid.alias("valid"),
-        (valid & is_record & F.coalesce(F.col("p.header._status") == "deleted", F.lit(False))).alias("deleted"),
+        (valid & is_record & F.col("deleted")).alias("deleted"),
         "reason",
     )
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import dc_record_native, parsed_once
 from shelfmark.operators import dublin_core as dc
 from shelfmark.operators.sinks import FolderIndex, VersionedTable, write_stage
 from shelfmark.operators.similarity import near_duplicate_pairs
 from shelfmark.session import run_dir
+from shelfmark.streaming.live_harvest import ListHarvest
 from shelfmark.sources.tables import ENVELOPE_SCHEMA, read_table, spread
 
 
@@ -28,6 +28,19 @@ def harvest_live(spark: SparkSession, endpoint: str, sets: list[str], out: str,
     return write_stage(dc.dc_table(dc.parse_records(env)), out)
 
 
+def harvest_lists(spark: SparkSession, lists: DataFrame, keys: list[str], out: str, **options) -> DataFrame:
+    """Harvest many lists to their ends and save their DC table, one row per record received, with the list's ``keys``.
+
+    ``lists`` and ``options`` are those of ``ListHarvest``. Calling it again with the same ``out`` continues a
+    harvest that was stopped. Lists that broke off or repeated a token are in ``<out>/harvest_errors``.
+    """
+    envelopes = ListHarvest(spark, lists, keys, f"{out}/state", **options).run()
+    errors = envelopes.where(F.col("error").isNotNull()).select(*keys, "endpoint", "set_spec", "harvested_at", "page_no", "error.*")
+    write_stage(errors, f"{out}/harvest_errors")
+    parsed = dc.parse_records(envelopes, keep=keys)
+    return write_stage(parsed.select(*keys, "oai_id", *dc.dc_columns(), "parse_error"), f"{out}/dc_table")
+
+
 def harvest_dc_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row of Dublin Core columns per record envelope (not yet written)."""
     return dc.dc_table(dc.parse_records(_envelopes(spark, folder)))
@@ -150,16 +163,13 @@ def repeated_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def harvest_stats_by_target(spark: SparkSession, folder: str) -> DataFrame:
     """What was harvested for every configured target, from one scan of the envelopes."""
     targets = read_table(spark, folder, "harvest_targets")
-    env = spread(_envelopes(spark, folder))
-    doc = F.col("record.document")
-    p = parsed_once(F.when(doc.isNotNull(), dc_record_native(doc)))
-    deleted = doc.isNotNull() & F.col("p._corrupt_record").isNull() & (F.col("p.header._status") == "deleted")
-    stats = env.select("endpoint", "set_spec", "harvested_at", "record", "error", p.alias("p")).groupBy(
+    env = dc.with_document_fields(spread(_envelopes(spark, folder)), F.col("record.document"))
+    stats = env.groupBy(
         "endpoint", "set_spec").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.count(F.col("record")).alias("records"),
         F.count_distinct(F.col("record.id")).alias("distinct_ids"),
-        F.count(F.when(deleted, True)).alias("deleted"),
+        F.count_if("deleted").alias("deleted"),
         F.count(F.col("error")).alias("errors"),
         F.max("harvested_at").alias("last_harvested_at"),
     )

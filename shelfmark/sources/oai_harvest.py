@@ -11,21 +11,11 @@ as an error row and the set's list ends there.
 
 from __future__ import annotations
 
-import time
-import urllib.parse
-import xml.etree.ElementTree as ET
-from datetime import datetime, timezone
-
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from shelfmark.sources.oai_protocol import follow_list
 from shelfmark.sources.tables import ENVELOPE_SCHEMA
 
-OAI_NS = "http://www.openarchives.org/OAI/2.0/"
-
-
-def _local(tag) -> str:
-    return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
-
 
 class OaiHarvest(DataSource):
     """Options: endpoint, setlist (comma-separated), verb, metadataPrefix, retries, pause."""
@@ -56,68 +46,24 @@ class OaiReader(DataSourceReader):
         sets = [s.strip() for s in self.options.get("setlist", "").split(",") if s.strip()]
         return [InputPartition(s) for s in (sets or [""])]
 
-    def _request(self, params: dict) -> str:
-        return self.options["endpoint"] + "?" + urllib.parse.urlencode(params)
-
     def read(self, partition):
-        set_spec = partition.value
-        endpoint = self.options["endpoint"]
-        verb = self.options.get("verb", "ListRecords")
-        retries = int(self.options.get("retries", "3"))
-        pause = float(self.options.get("pause", "3"))
-        timeout = float(self.options.get("timeout", "60"))
-        params = {"verb": verb}
-        if verb == "ListRecords":
-            params["metadataPrefix"] = self.options.get("metadataPrefix", "oai_dc")
+        endpoint, set_spec = self.options["endpoint"], partition.value
+        first = {"verb": self.options.get("verb", "ListRecords")}
+        if first["verb"] == "ListRecords":
+            first["metadataPrefix"] = self.options.get("metadataPrefix", "oai_dc")
             if set_spec:
-                params["set"] = set_spec
-        url = self._request(params)
-        page_no, followed = 0, set()
-        while url:
-            status, body, failure = None, None, None
-            for attempt in range(retries + 1):
-                try:
-                    status, body = self.source.fetch(url, timeout)
-                    failure = None if status == 200 else (f"http_{status}", f"HTTP status {status}")
-                except OSError as exc:
-                    failure = ("connection", str(exc))
-                if failure is None or attempt == retries:
-                    break
-                time.sleep(pause)
-            now = datetime.now(timezone.utc)
-            if failure is not None:
-                yield (set_spec, endpoint, now, page_no, None, None, (failure[0], failure[1], url))
-                return
-            try:
-                root = ET.fromstring(body)
-            except ET.ParseError as exc:
-                yield (set_spec, endpoint, now, page_no, None, None, ("badXml", str(exc), url))
-                return
-            token = None
-            for el in root.iter():
-                name = _local(el.tag)
-                if name == "error":
-                    yield (set_spec, endpoint, now, page_no, None, None, (el.get("code"), el.text, url))
-                elif name == "record" and _local(getattr(el, "tag", "")) == "record" and el.find(f"{{{OAI_NS}}}header") is not None:
-                    header = el.find(f"{{{OAI_NS}}}header")
-                    ident = header.find(f"{{{OAI_NS}}}identifier")
-                    specs = [s.text or "" for s in header.findall(f"{{{OAI_NS}}}setSpec")]
-                    doc = ET.tostring(el, encoding="unicode")
-                    yield (set_spec, endpoint, now, page_no,
-                           (None if ident is None else ident.text or "", doc, specs or None), None, None)
-                elif name == "set" and verb == "ListSets":
-                    spec = el.find(f"{{{OAI_NS}}}setSpec")
-                    yield (set_spec, endpoint, now, page_no, None,
-                           (None if spec is None else spec.text, ET.tostring(el, encoding="unicode")), None)
-                elif name == "resumptionToken":
-                    token = el.text or ""
-            if token in followed:
-                yield (set_spec, endpoint, now, page_no, None, None,
-                       ("repeatedToken", f"the list names the token {token} again", url))
-                return
-            followed.add(token)
-            page_no += 1
-            url = self._request({"verb": verb, "resumptionToken": token}) if token else None
+                first["set"] = set_spec
+        pages = follow_list(self.source.fetch, endpoint, first, attempts=int(self.options.get("retries", "3")) + 1,
+                            pause=float(self.options.get("pause", "3")), timeout=float(self.options.get("timeout", "60")))
+        for page in pages:
+            row = (set_spec, endpoint, page.fetched_at, page.number)
+            for item in page.items:
+                if first["verb"] == "ListRecords":
+                    yield *row, (item.id, item.document, item.set_ids or None), None, None
+                else:
+                    yield *row, None, (item.id, item.document), None
+            if page.error:
+                yield *row, None, None, (*page.error, page.url)
 
 
 def register(spark) -> None:

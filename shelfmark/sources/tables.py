@@ -49,6 +49,8 @@ OAI_PAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+OAI_LONG_PAGE_SCHEMA = T.StructType([OAI_PAGE_SCHEMA[0], T.StructField("run_id", T.LongType()), *OAI_PAGE_SCHEMA[1:]])
+
 GUIDE_LIST_SCHEMA = T.StructType([
     T.StructField("guide_id", T.LongType()),
     T.StructField("guide_name", T.StringType()),
@@ -76,8 +78,10 @@ SCHEMAS = {
     "oai_envelopes": ENVELOPE_SCHEMA,
     "harvest_targets": HARVEST_TARGET_SCHEMA,
     "oai_pages": OAI_PAGE_SCHEMA,
+    "oai_long_pages": OAI_LONG_PAGE_SCHEMA,
     "guide_list": GUIDE_LIST_SCHEMA,
     "guide_fetches": GUIDE_FETCH_SCHEMA,
+    "guide_refetches": GUIDE_FETCH_SCHEMA,
     "marc_files": MARC_FILE_SCHEMA,
 }
 

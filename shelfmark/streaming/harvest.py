@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import dc_record_native, parsed_once
 from shelfmark.operators import dublin_core as dc
 from shelfmark.operators.sinks import VersionedTable
 from shelfmark.sources.tables import ENVELOPE_SCHEMA
@@ -109,16 +108,13 @@ def set_hourly(spark: SparkSession, source: str, target: str, checkpoint: str,
     """
     stream = envelope_stream(spark, source, max_files)
     is_record = F.col("record").isNotNull()
-    doc = F.col("record.document")
-    parsed = stream.select("*", parsed_once(F.when(doc.isNotNull(), dc_record_native(doc))).alias("x"))
-    deleted = F.coalesce(doc.isNotNull() & F.col("x._corrupt_record").isNull()
-                         & (F.col("x.header._status") == "deleted"), F.lit(False))
+    parsed = dc.with_document_fields(stream, F.col("record.document"))
     hour = F.lit(3_600_000_000)
     window_start = F.timestamp_micros(F.floor(F.unix_micros("harvested_at") / hour) * hour)
-    counted = parsed.withColumn("del", deleted).groupBy("set_spec", window_start.alias("window_start")).agg(
+    counted = parsed.groupBy("set_spec", window_start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.count(F.when(is_record, True)).alias("records"),
-        F.count(F.when(F.col("del"), True)).alias("deleted"),
+        F.count_if("deleted").alias("deleted"),
         F.count(F.col("error")).alias("errors"))
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:

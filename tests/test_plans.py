@@ -14,7 +14,7 @@ def plan_text(df) -> str:
 
 
 def python_gets_unusual_records_only(plan: str) -> bool:
-    return all("CASE WHEN NOT common" in line for line in plan.splitlines() if "EvalPython" in line)
+    return all("CASE WHEN NOT _common" in line for line in plan.splitlines() if "EvalPython" in line)
 
 
 def test_nearly_all_records_are_parsed_in_the_jvm(spark, sf01):

@@ -1,6 +1,7 @@
 """OAI records of unusual shape; all records are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.operators import dublin_core as dc
 from shelfmark.sources.tables import ENVELOPE_SCHEMA
@@ -20,6 +21,7 @@ SHAPES = {
     "foreign": (f'<record>{HEAD}<metadata><dc xmlns="urn:other"><title>no</title></dc></metadata></record>', None),
     "foreign beside": (f'<record>{HEAD}<metadata>{block("A")}</metadata><about><dc xmlns="urn:other"><title>no</title>'
                        "</dc></about></record>", "A"),
+    "markup within": (f"<record>{HEAD}<metadata>{block('A<b>x</b>c')}</metadata></record>", "A"),
     "comment": (f"<record>{HEAD}<metadata><!-- {block('no')} -->{block('A')}</metadata></record>", "A"),
 }
 BROKEN = {
@@ -40,6 +42,13 @@ def envelopes(spark):
                                  ENVELOPE_SCHEMA)
 
 
+def test_validation_takes_the_same_documents(envelopes):
+    checked = {r.oai_id or "null": r for r in dc.validate_envelopes(envelopes.withColumn(
+        "record", envelopes.record.withField("document", F.replace("record.document", F.lit("oai:x:1"), F.col("record.id"))))).collect()}
+    assert {k for k, r in checked.items() if r.valid} == set(SHAPES)
+    assert all(checked[k].reason == "not well-formed XML" for k in BROKEN)
+
+
 @pytest.mark.parametrize("with_elements", [False, True])
 def test_every_block_in_the_namespace_counts(envelopes, with_elements):
     parsed = dc.parse_records(envelopes, with_elements=with_elements)
