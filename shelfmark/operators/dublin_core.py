@@ -131,6 +131,28 @@ def versions(parsed: DataFrame) -> DataFrame:
     )
 
 
+def change_log(parsed: DataFrame) -> DataFrame:
+    """(oai_id, datestamp, element, deleted, old_values, new_values): what each version changed in the one before it.
+
+    ``parsed`` comes from ``parse_records(..., with_elements=True)``. Only datestamps are put in order, so an identifier with
+    very many versions never has its texts in one place: each version meets its predecessor by id and datestamp.
+    """
+    elements = F.when(F.col("deleted"), F.create_map().cast("map<string,array<string>>")).otherwise(F.col("elements"))
+    latest = versions(parsed).groupBy("oai_id", "datestamp").agg(
+        F.max_by(F.struct("deleted", elements.alias("elements")), F.struct("harvested_at", F.to_json(elements))).alias("v"))
+    latest = latest.select("oai_id", "datestamp", "v.*")
+    order = Window.partitionBy("oai_id").orderBy("datestamp")
+    stamps = latest.select("oai_id", "datestamp").withColumn("before", F.lag("datestamp").over(order)).where("before is not null")
+    before = latest.select("oai_id", F.col("datestamp").alias("before"), F.col("elements").alias("old"))
+    both = stamps.join(latest, ["oai_id", "datestamp"]).join(before, ["oai_id", "before"])
+    none = F.array().cast("array<string>")
+    names = F.array_union(F.map_keys("old"), F.map_keys("elements"))
+    values = both.select("oai_id", "datestamp", F.explode(names).alias("element"), "deleted", "old", "elements").select(
+        "oai_id", "datestamp", "element", "deleted", F.coalesce(F.try_element_at("old", F.col("element")), none).alias("old_values"),
+        F.coalesce(F.try_element_at("elements", F.col("element")), none).alias("new_values"))
+    return values.where(F.col("old_values") != F.col("new_values"))
+
+
 # Columns of the current-table state: the winning version of every identifier,
 # deletions included so that a stale copy cannot bring a deleted record back.
 STATE_COLUMNS = ["oai_id", "datestamp", "harvested_at", "deleted", "set_spec", "set_ids",

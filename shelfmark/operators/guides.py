@@ -8,6 +8,7 @@ status is the answer. Everything is computed with one shuffle on the URL.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from shelfmark.functions.text import (
     tokenize_whitespace,
 )
 from shelfmark.session import parallelism
+from shelfmark.sources.http import Pacer, default_transport, fetch_with_retries
 from shelfmark.sources.tables import spread
 
 LIST_COLUMNS = ["guide_id", "guide_name", "page_id", "page_name", "url"]
@@ -141,30 +143,46 @@ def validate_list(pages: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
-def fetch_live(urls: DataFrame, transport=None, max_attempts: int = 6, pause: float = 3.0,
-               timeout: float = 30.0, partitions: int | None = None) -> DataFrame:
+HOST_LANES = 4
+
+
+def fetch_live(urls: DataFrame, transport=None, max_attempts: int = 6, pause: float = 3.0, timeout: float = 30.0,
+               partitions: int | None = None, requests_a_second: float = 5.0, transport_of=None) -> DataFrame:
     """Fetch each distinct URL over HTTP from the executors, without following redirects.
 
-    A failed connection is retried up to ``max_attempts`` times with a pause.
-    ``transport(url, timeout) -> (status, body)`` can be replaced, e.g. in tests;
-    it raises ``OSError`` for a failed connection. URLs are spread by host so
-    one slow site does not hold every task.
+    A failed connection is retried up to ``max_attempts`` times with a pause. All tasks together
+    send one host at most ``requests_a_second`` (0: no limit): a host's URLs are dealt to ``HOST_LANES`` lanes, a lane stays
+    in one task, and each lane keeps to its share. ``transport(url, timeout) -> (status, body)`` can be replaced, e.g. in
+    tests; it raises ``OSError`` for a failed connection. ``transport_of(row)`` gives each URL a transport of its own, from
+    the other columns of ``urls``; URLs must then be distinct.
     """
-    from shelfmark.sources.http import default_transport, fetch_with_retries
-
     transport = transport or default_transport
     n = partitions or parallelism(urls.sparkSession)
-    distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    spread_by_host = distinct.repartition(n, raw_host(F.col("url")), F.col("url"))
+    urls = urls.where(F.col("url").isNotNull())
+    urls = urls if transport_of else urls.select("url").distinct()
+    lanes = (urls.withColumn("_host", F.lower(raw_host(F.col("url")))).withColumn("_order", F.xxhash64("url"))
+             .withColumn("_lane", F.pmod("_order", F.lit(HOST_LANES)))
+             .repartition(n, "_host", "_lane").sortWithinPartitions("_order"))
+    interval = HOST_LANES / requests_a_second if requests_a_second else 0.0
 
     def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            rows = [fetch_with_retries(u, transport, max_attempts, pause, timeout) for u in pdf["url"]]
-            yield pd.DataFrame(rows, columns=["url", "status", "content", "error"])
-
-    return spread_by_host.mapInPandas(run, "url string, status int, content string, error string")
+        pacer = Pacer(interval)
+        schema = pa.schema([("url", pa.string()), ("status", pa.int32()), ("content", pa.string()), ("error", pa.string())])
+        for batch in batches:
+            for row in batch.to_pylist():
+                answer = fetch_with_retries(row["url"], transport_of(row) if transport_of else transport, max_attempts, pause, timeout,
+                                            lambda: pacer.wait(row["_host"]))
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, answer, strict=True))], schema)
+
+    return lanes.mapInArrow(run, "url string, status int, content string, error string")
+
+
+def compare_fetches(pages: DataFrame, now: DataFrame, before: DataFrame) -> DataFrame:
+    """Every list row with its outcome ``now``, the status it had ``before``, and whether status and content are the same."""
+    earlier = before.select("url", F.col("status").alias("logged_status"), F.col("content").alias("_logged"))
+    same = F.col("status").eqNullSafe(F.col("logged_status")) & F.col("content").eqNullSafe(F.col("_logged"))
+    return attach_outcomes(pages, now).join(earlier, "url", "left").select(
+        *LIST_COLUMNS, "status", "content", "error", "logged_status", same.alias("same_as_log"))
 
 
 def duplicate_word_pages(page_rows: DataFrame) -> DataFrame:

@@ -144,6 +144,13 @@ def element_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return dc.element_arrays(dc.parse_records(_envelopes(spark, folder), with_elements=True))
 
 
+def change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every DC element that differs between one version of a record and the next."""
+    parsed = dc.parse_records(_envelopes(spark, folder), with_elements=True)
+    kept = parsed.select("oai_id", "parse_error", "datestamp", "deleted", "harvested_at", "elements")
+    return dc.change_log(write_stage(kept, run_dir(spark, "dc_versions")))
+
+
 def repeated_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers delivered more than once, with their versions and delivery times."""
     parsed = dc.parse_records(_envelopes(spark, folder)).where(F.col("oai_id").isNotNull())

@@ -51,6 +51,17 @@ def fetch_pages_live(spark: SparkSession, folder: str, out: str | None = None, t
     return write_stage(fetched, out or run_dir(spark, "guide_fetched_live"))
 
 
+def refetch_pages(spark: SparkSession, folder: str, urls: DataFrame | None = None, **options) -> DataFrame:
+    """Fetch the listed pages again and compare them with the logged fetch; written as Parquet.
+
+    ``urls`` (by default those listed) and ``options`` go to ``fetch_live``.
+    """
+    pages = _list(spark, folder)
+    out = run_dir(spark, "guide_refetched")
+    now = write_stage(g.fetch_live(pages if urls is None else urls, **options), f"{out}/answers")
+    return write_stage(g.compare_fetches(pages, now, replay_outcomes(spark, folder, pages)), f"{out}/pages")
+
+
 def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, batches: int = 8,
                  stop_after: int | None = None) -> DataFrame | None:
     """The guide fetch in URL batches, each batch's outcomes saved as soon as known.
