@@ -210,6 +210,28 @@ def is_deleted(leader: Column) -> Column:
     return F.substring(leader, 6, 1) == F.lit("d")
 
 
+def current_values(records: DataFrame, **values: Column) -> DataFrame:
+    """(id, *values) of the current catalogue: per id the record of the newest file, then the greater path and
+    position, without deleted ones. Values that can't be ordered, such as maps, can't be taken."""
+    rows = records.select(marc_id(F.col("p.fields")).alias("id"), "modified_at", "path", "position",
+                          is_deleted(F.col("p.leader")).alias("deleted"), *(v.alias(k) for k, v in values.items()))
+    winner = F.max(F.struct("modified_at", "path", "position", "deleted", *values)).alias("w")
+    return rows.where("id is not null").groupBy("id").agg(winner).where("not w.deleted").select("id", *(f"w.{k}" for k in values))
+
+
+# Fields of personal, corporate and meeting names as main and added entries.
+NAME_TAGS = ["100", "110", "111", "700", "710", "711"]
+
+
+def headings(fields: Column) -> Column:
+    """The distinct normalised names and subjects of a record: subfields a, spaces made single, none empty."""
+    tags = F.array(*(F.lit(t) for t in NAME_TAGS + SUBJECT_TAGS))
+    wanted = F.filter(fields, lambda f: ~f["control"] & F.array_contains(tags, f["tag"]))
+    values = F.flatten(F.transform(wanted, lambda f: F.transform(F.filter(f["subfields"], lambda s: s["code"] == "a"), lambda s: s["value"])))
+    clean = F.transform(values, lambda v: F.trim(F.regexp_replace(normalize_term(v), r"(?U)\s+", " ")))
+    return F.array_distinct(F.filter(clean, lambda v: v != ""))
+
+
 def shared_titles(bibs: DataFrame) -> DataFrame:
     """Normalised first titles held by at least two ids, with the ids sorted."""
     key = F.trim(F.regexp_replace(F.get(F.col("titles"), 0), r"(?U)\s+", " "))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import CATALOGUE_STOP_WORDS, flatten_text, remove_stop_words, tokenize_words
+from shelfmark.operators import headings as variants
 from shelfmark.operators import marc as m
 from shelfmark.operators.sinks import FolderIndex, VersionedTable, write_stage
 from shelfmark.session import run_dir
@@ -157,6 +158,15 @@ def subject_counts(spark: SparkSession, folder: str, top: int = 200) -> DataFram
                          F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
 
 
+def heading_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and subjects of the current catalogue that differ only by small slips, with the form to keep."""
+    out = run_dir(spark, "heading_variants")
+    records, _ = m.load_records(_files(spark, folder), f"{out}/stage")
+    used = m.current_values(records, headings=m.headings(F.col("p.fields")))
+    counts = used.select(F.explode("headings").alias("heading")).groupBy("heading").agg(F.count(F.lit(1)).alias("records"))
+    return variants.heading_variants(write_stage(counts, f"{out}/headings"), f"{out}/groups")
+
+
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Current records sharing a normalised title."""
     return m.shared_titles(current_bibs(spark, folder))
