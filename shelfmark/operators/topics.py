@@ -9,6 +9,8 @@ a fixed seed reproduces the model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -94,6 +96,32 @@ def describe_topics(model, vocabulary: DataFrame, n: int = 20) -> DataFrame:
         "topic", "rank", "term_id", "term", "weight")
 
 
+def topic_coherence(rows: DataFrame, tokens: str, topics: DataFrame) -> DataFrame:
+    """``topics`` (with ``terms``, heaviest first) plus ``coherence``: how often a topic's terms share a row.
+
+    It is the mean of ln((D(a, b) + 1) / D(a)) over all terms a and later terms b, where D counts the rows that hold
+    them; NULL with fewer than two terms. A row gives only those of its pairs that some topic asks for.
+    """
+    places = F.posexplode("terms")
+    first = topics.select("terms", places.alias("i", "a"))
+    pairs = first.select("a", F.explode(F.slice("terms", F.col("i") + 2, F.size("terms"))).alias("b"))
+    # At most a few hundred topics of some twenty terms each.
+    wanted = {r.a: r.b for r in pairs.groupBy("a").agg(F.collect_set("b").alias("b")).collect()}
+    partners = F.create_map(*(F.lit(v) for pair in wanted.items() for v in pair)).cast("map<string,array<string>>")
+    held = rows.select(F.array_distinct(tokens).alias("held")).select("held", F.explode("held").alias("a"))
+    partner = F.try_element_at(partners, F.col("a"))
+    found = held.where(partner.isNotNull()).select("a", F.explode(F.concat(
+        F.array(F.lit(None).cast("string")), F.array_intersect(partner, "held"))).alias("b"))
+    counts = {(r.a, r.b): r.n for r in found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    @F.udf("double")
+    def coherence(terms):
+        values = [math.log((counts.get((a, b), 0) + 1) / counts[a, None]) for i, a in enumerate(terms) for b in terms[i + 1:]]
+        return sum(values) / len(values) if values else None
+
+    return topics.withColumn("coherence", coherence("terms"))
+
+
 def topic_words(topic_terms: DataFrame) -> list[str]:
     """Label of every topic: its terms in rank order joined with spaces (k entries)."""
     labels = topic_terms.groupBy("topic").agg(F.array_join(F.transform(

@@ -1,7 +1,10 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import topics as tp
+from shelfmark.plans import catalogue_topics
 
 
 def test_top_topics_order_and_ties(spark):
@@ -91,3 +94,23 @@ def test_counts_shuffle_no_tokens(spark):
     counts = tp.term_counts(rows, "tokens", ["k"], vocab)
     assert [tuple(r) for r in counts.collect()] == [(1, 0, "a", 2)]
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_coherence_equals_plain_python(spark):
+    rows = [["a", "b", "b"], ["a"], ["b", "c", "a"], [], ["d"], None]
+    topics = [(0, ["a", "b", "c"]), (1, ["c", "d"]), (2, ["d"]), (3, [])]
+    got = tp.topic_coherence(spark.createDataFrame([(r,) for r in rows], "tokens array<string>"), "tokens",
+                             spark.createDataFrame(topics, "topic int, terms array<string>")).collect()
+
+    def held(*terms):
+        return sum(set(terms) <= set(r or []) for r in rows)
+
+    for r in got:
+        values = [math.log((held(a, b) + 1) / held(a)) for i, a in enumerate(r.terms) for b in r.terms[i + 1:]]
+        assert r.coherence == (pytest.approx(sum(values) / len(values)) if values else None)
+
+
+def test_topic_counts_are_compared(spark, odd):
+    rows = catalogue_topics.topic_count_choice(spark, odd, (2, 3)).collect()
+    assert sorted((r.k, r.topic) for r in rows) == [(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+    assert all(r.perplexity > 1 and r.coherence <= math.log(2) for r in rows) and len({(r.k, r.perplexity) for r in rows}) == 2
