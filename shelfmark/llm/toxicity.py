@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -78,12 +79,16 @@ class ToxicityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
-    """Newton's method for a small regularised logistic regression."""
+    """Newton's method for a small regularised logistic regression.
+
+    Examples of label 1, the rarer, weigh somewhat more: by the fourth root of the labels' ratio.
+    """
+    weight = np.where(y > 0, (max((y <= 0).sum(), 1) / max((y > 0).sum(), 1)) ** 0.25, 1.0)
     x = np.column_stack([np.ones(len(x)), x])
     w, pull = np.zeros(x.shape[1]), np.eye(x.shape[1]) * ridge
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (y - p) - pull @ w)
+        w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + pull, x.T @ (weight * (y - p)) - pull @ w)
     return tuple(w.tolist())
 
 
@@ -91,7 +96,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, train_rows: int = TRA
     """Learn from at most ``train_rows`` labelled documents.
 
     Telling words are counted over their whole texts. The random field is fitted to segments of
-    at most ``TRAIN_WORDS`` words of each, those around telling words first.
+    at most ``TRAIN_WORDS`` words of each, those with telling words first, then any by a hash.
     Without toxic examples every score is near zero.
     """
     sample = labelled_sample(docs, labels, "toxic", train_rows, "toxicity")
@@ -138,11 +143,12 @@ def telling_keys(sample: DataFrame) -> DataFrame:
 
 
 def tagged_segments(text: str | None, toxic: int, telling: set[str]) -> list[dict]:
+    """The segments of a text to learn from, with a tag for each word. Those of harmless texts show telling words in harmless use."""
     words = words_of(text)
-    tags = [int(toxic and not telling.isdisjoint(chain_crf.keys_of(w))) for w in words]
-    parts = [(words[k:k + SEGMENT_WORDS], tags[k:k + SEGMENT_WORDS]) for k in range(0, len(words), SEGMENT_WORDS)]
-    parts.sort(key=lambda p: -sum(p[1]))
-    return [{"words": " ".join(w), "tags": t} for w, t in parts[:TRAIN_WORDS // SEGMENT_WORDS]]
+    tells = [int(not telling.isdisjoint(chain_crf.keys_of(w))) for w in words]
+    parts = [(" ".join(words[k:k + SEGMENT_WORDS]), tells[k:k + SEGMENT_WORDS]) for k in range(0, len(words), SEGMENT_WORDS)]
+    parts.sort(key=lambda p: (-sum(p[1]), crc32(p[0].encode())))
+    return [{"words": w, "tags": [t * int(toxic > 0) for t in tells]} for w, tells in parts[:TRAIN_WORDS // SEGMENT_WORDS]]
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
