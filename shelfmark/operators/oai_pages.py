@@ -16,14 +16,13 @@ list's last page without reading earlier pages again:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.xml_records import list_records_fields, list_records_xml, parsed_once
 from shelfmark.operators.dublin_core import oai_timestamp
 from shelfmark.operators.sinks import VersionedTable
-from shelfmark.session import ensure_checkpoint_dir
+from shelfmark.session import ensure_checkpoint_dir, path_kind
 
 CURSOR_COLUMNS = ["start_id", "endpoint", "set_spec", "page_id", "depth", "token", "complete_list_size",
                   "records", "status"]
@@ -52,10 +51,8 @@ class ListWalk:
         self.cursor = VersionedTable(spark, f"{self.state}/cursor")
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.state}/{name}")
-        except AnalysisException:
-            return None
+        path = f"{self.state}/{name}"
+        return self.spark.read.parquet(path) if path_kind(self.spark, path) else None
 
     def _start(self) -> DataFrame:
         starts = parse_pages(self.pages.where(F.col("request_token").isNull()))

@@ -10,8 +10,9 @@ endpoint, one batched request stream per partition.
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import path_kind
@@ -29,9 +30,8 @@ def write_stage(df: DataFrame, path: str, mode: str = "errorifexists", partition
 class VersionedTable:
     """A Parquet table replaced as a whole by each commit.
 
-    Each commit writes a new version folder and then records its number in a
-    small log; readers see the last logged version. A run stopped between the
-    two steps leaves an unlogged folder that the next commit overwrites.
+    Each commit writes a new folder and then records it in a small log; readers see the last logged one. A run
+    stopped between the two steps leaves an unlogged folder that nobody reads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,27 +41,27 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
-    def latest_version(self) -> int | None:
-        """The last logged version, None before the first. A log that can't be read raises."""
+    def _latest(self) -> Row | None:
         if path_kind(self.spark, self._log()) is None:
             return None
-        return self.spark.read.parquet(self._log()).agg(F.max("version")).first()[0]
+        return self.spark.read.parquet(self._log()).agg(F.max(F.struct("version", "folder"))).first()[0]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+    def latest_version(self) -> int | None:
+        """The last logged version, None before the first. A log that can't be read raises."""
+        latest = self._latest()
+        return latest and latest.version
 
     def read(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._folder(version))
+        latest = self._latest()
+        return latest and self.spark.read.parquet(f"{self.path}/{latest.folder}")
 
     def commit(self, df: DataFrame) -> DataFrame:
         version = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(self._folder(version))
-        log = self.spark.createDataFrame([(version,)], "version long")
+        folder = f"v{version:08d}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{folder}")
+        log = self.spark.createDataFrame([(version, folder)], "version long, folder string")
         log.coalesce(1).write.mode("append").parquet(self._log())
-        return self.spark.read.parquet(self._folder(version))
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
 
 class IndexSink:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import guides as g
 from shelfmark.operators import topics as tp
 from shelfmark.operators.sinks import write_stage
-from shelfmark.session import run_dir
+from shelfmark.session import path_kind, run_dir
 from shelfmark.sources.tables import read_table
 
 GUIDE_TOPICS = 10
@@ -76,20 +75,16 @@ def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, bat
     bucket = F.pmod(F.xxhash64("url"), F.lit(batches)).cast("int")
     urls = pages.select("url").where(F.col("url").isNotNull()).distinct().withColumn("bucket", bucket)
     log_path = f"{state}/log_by_batch"
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        _log(spark, folder).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(log_path)
-        log = spark.read.parquet(log_path)
+    if not path_kind(spark, f"{log_path}/_SUCCESS"):
+        # What a stopped run may have left here only repeats log rows, which changes no outcome.
+        _log(spark, folder).withColumn("bucket", bucket).write.mode("append").partitionBy("bucket").parquet(log_path)
+    log = spark.read.parquet(log_path)
     saved_path = f"{state}/outcomes"
     done = 0
     for b in range(batches):
         batch = urls.where(F.col("bucket") == b).select("url")
-        try:
-            saved = spark.read.parquet(saved_path).select("url")
-            batch = batch.join(saved, "url", "left_anti")
-        except AnalysisException:
-            pass
+        if path_kind(spark, saved_path):
+            batch = batch.join(spark.read.parquet(saved_path).select("url"), "url", "left_anti")
         part = log.where(F.col("bucket") == b).drop("bucket").join(batch, "url", "left_semi")
         outcomes = g.fetch_outcomes(part).select("url", "status", "content", "error")
         outcomes.write.mode("append").parquet(saved_path)

@@ -47,4 +47,4 @@ def test_a_log_that_cannot_be_read_is_not_taken_for_a_new_table(spark, scratch):
     (Path(scratch) / "t" / "_versions" / "part-0.parquet").write_text("not Parquet")
     with pytest.raises(Exception):
         table.commit(spark.range(3).toDF("id"))
-    assert not (Path(scratch) / "t" / "v00000001").exists()
+    assert not list((Path(scratch) / "t").glob("v*"))
