@@ -19,8 +19,6 @@ they are narrowed down first, without losing any:
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
