@@ -269,7 +269,7 @@ def _list_records_udf(bodies: pd.Series) -> pd.DataFrame:
 
 
 def list_records(body: Column) -> Column:
-    """Split a ListRecords response into its token and record headers (Python parser)."""
+    """Split a ListRecords response of any shape into its token and record headers."""
     return _list_records_udf.asNondeterministic()(body)
 
 
@@ -299,6 +299,27 @@ def list_records_xml(body: Column) -> Column:
     return F.from_xml(body, LIST_RECORDS_XML_SCHEMA, XML_OPTIONS)
 
 
+def common_page(body: Column) -> Column:
+    """Whether an OAI-PMH response has the shape that ``list_records_xml`` reads exactly.
+
+    One root and nothing after it, the list directly below, and what ``common_record`` asks of each record.
+    """
+    def count(pattern):
+        return F.regexp_count(body, F.lit(pattern))
+
+    blocks = count(r"<(?:[\w.-]+:)?dc[\s/>]")
+    texts = "dc:title|title|identifier|datestamp|resumptionToken"
+    return (body.rlike(r"^\s*(?:<\?xml[^>]*\?>\s*)?<OAI-PMH[\s>]") & body.rlike(r"</OAI-PMH>\s*$")
+            & (count(r"</?OAI-PMH[\s/>]") == 2) & (count(r"<resumptionToken[\s/>]") <= 1)
+            & (count(r"<ListRecords[\s/>]") == count(r"(?:</request>|<request[^>]*/>)\s*<ListRecords[\s/>]"))
+            & (count(r"<ListRecords[\s/>]") <= 1)
+            & (blocks == count(rf'<metadata>\s*<oai_dc:dc\s[^>]*xmlns:oai_dc="{OAI_DC_NS}"'))
+            & ((count("<dc:") == 0) | ((blocks > 0) & (count(r"<oai_dc:dc\s[^>]*xmlns:dc=") == blocks)))
+            & ~body.rlike(rf"<(?:{texts})(?:\s[^>]*)?(?<!/)>[^<]*<[^/]")
+            & ~body.rlike(r"<!|</?(?!oai_dc:|dc:)[\w.-]+:|\s(?!xmlns:|xml:|xsi:)[\w.-]+:[\w.-]+\s*=\s*[\"']")
+            & (~body.contains(" xsi:") | body.contains(" xmlns:xsi=")))
+
+
 def list_records_fields(x: Column) -> Column:
     """The struct of ``list_records`` from a ``list_records_xml`` parse column."""
     lr = x["ListRecords"]

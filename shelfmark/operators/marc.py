@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import merge_arrays, normalize_term
 from shelfmark.functions.xml_records import marc_fields, marc_record, marc_xml, mixes_fields, parsed_once, well_formed
-from shelfmark.session import parallelism
+from shelfmark.sources.tables import spread
 
 # Comments and CDATA sections (group 1), whose content is no markup, or a record element with any
 # namespace prefix: self-closed, or through its closing tag.
@@ -45,7 +45,7 @@ def select_exports(files: DataFrame, folder: str = "marc/exports/") -> DataFrame
 def decode_exports(files: DataFrame) -> DataFrame:
     """Decode bytes as UTF-8 with U+FFFD replacements and cut the record elements."""
     raw = F.col("content").cast("string")
-    decoded = files.select("path", "modified_at",
+    decoded = spread(files).select("path", "modified_at",
                            (~F.is_valid_utf8(raw)).alias("repaired"),
                            F.make_valid_utf8(raw).alias("text"))
     return decoded.select(
@@ -58,17 +58,15 @@ def decode_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(decoded: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_exports(decoded: DataFrame) -> DataFrame:
     """One row per record element with its parse, carrying its file's flags.
 
     A file without record elements keeps one row with a NULL ``position``, so
     every file's flags reach ``file_status``.
     """
-    spark = decoded.sparkSession
-    n = partitions or parallelism(spark)
     chunks = decoded.select("path", "modified_at", "repaired", "skeleton_ok", "ns_decls",
                             F.posexplode_outer("chunks").alias("pos", "chunk"))
-    chunks = chunks.repartition(n, "path", "pos")
+    chunks = spread(chunks, "path", "pos")
     # The JVM parse groups fields by kind, so records that mix them are parsed in document order instead.
     mixed = mixes_fields(F.col("chunk"))
     raw = chunks.select("path", "modified_at", "repaired", "skeleton_ok", "pos", "chunk", "ns_decls", mixed.alias("mixed"),

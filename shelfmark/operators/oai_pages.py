@@ -19,25 +19,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.xml_records import list_records_fields, list_records_xml, parsed_once
+from shelfmark.functions.xml_records import common_page, list_records, list_records_fields, list_records_xml, parsed_once
 from shelfmark.operators.dublin_core import oai_timestamp
 from shelfmark.operators.sinks import VersionedTable
 from shelfmark.session import ensure_checkpoint_dir, path_kind
+from shelfmark.sources.tables import spread
 
 CURSOR_COLUMNS = ["start_id", "endpoint", "set_spec", "page_id", "depth", "token", "complete_list_size",
                   "records", "status"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Good pages (status 200, well-formed, with ListRecords) and their parse."""
-    ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    raw = ok.select("page_id", "endpoint", "set_spec", "request_token", "fetched_at",
-                    parsed_once(list_records_xml(F.col("body"))).alias("x"))
-    parsed = raw.select("page_id", "endpoint", "set_spec", "request_token", "fetched_at",
-                        list_records_fields(F.col("x")).alias("p"))
-    return parsed.where(F.col("p.good")).select(
-        "page_id", "endpoint", "set_spec", "request_token", "fetched_at",
-        F.col("p.token").alias("token"), F.col("p.complete_list_size").alias("complete_list_size"),
+    """Good pages (status 200, well-formed, with ListRecords) and their parse.
+
+    Pages of the common shape are parsed inside the JVM, the few others by a parser that follows namespaces.
+    """
+    keys = ["page_id", "endpoint", "set_spec", "request_token", "fetched_at"]
+    ok = spread(pages.where((F.col("http_status") == 200) & F.col("body").isNotNull()).select(*keys, "body"))
+    parsed = (ok.withColumn("_common", common_page(F.col("body")))
+              .withColumn("_other", list_records(F.when(~F.col("_common"), F.col("body"))))
+              .select("*", parsed_once(list_records_xml(F.when(F.col("_common"), F.col("body")))).alias("_x")))
+    read = parsed.select(*keys, F.when(F.col("_common"), list_records_fields(F.col("_x"))).otherwise(F.col("_other")).alias("p"))
+    return read.where(F.col("p.good")).select(
+        *keys, F.col("p.token").alias("token"), F.col("p.complete_list_size").alias("complete_list_size"),
         F.col("p.records").alias("records"))
 
 

@@ -18,7 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import parallelism
+
 TOPIC_STRUCT = "struct<cluster_id:int,score:float>"
+#: Fewest partitions of a fit; clusters with more cores use one for each core.
 LDA_PARTITIONS = 16
 LABELLED_STRUCT = "struct<cluster_id:int,score:float,value:string>"
 
@@ -65,13 +68,15 @@ def count_vectors(rows: DataFrame, tokens: str, terms: list[str], min_tf: float
 
 
 def fit_lda(vectors: DataFrame, k: int, max_iter: int, order_by: list[str], seed: int = 7,
-            partitions: int = LDA_PARTITIONS, features: str = "features") -> LocalLDAModel:
+            partitions: int | None = None, features: str = "features") -> LocalLDAModel:
     """Online LDA with 5% mini-batches over a fixed partitioning and row order.
 
     Rows are dealt and sorted by a hash of the ``order_by`` columns, which must tell different
     rows apart. The mini-batches then depend on the rows and on ``partitions`` alone, not on how
-    the input happens to be split. Raise ``partitions`` for corpora that need more tasks.
+    the input happens to be split. By default there is a partition for each core of the cluster, but
+    ``LDA_PARTITIONS`` at least; name a number to fit the same model on clusters of different size.
     """
+    partitions = partitions or max(LDA_PARTITIONS, parallelism(vectors.sparkSession))
     data = (vectors.select(F.xxhash64(*order_by).alias("key"), features)
             .repartition(partitions, "key").sortWithinPartitions("key"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)

@@ -91,16 +91,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal rows out evenly before a costly parse.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a costly parse enough tasks of a fair size.
 
-    A file with a single row group is read by a single task; the per-document
-    parsing after it should not be. The number of partitions is the configured one
-    (at least one per core), so planning never has to run what comes before.
+    A file with a single row group is read by a single task, and its rows are dealt out before the
+    parse; adaptive execution chooses the partitions by their bytes. Tables so large that reading them
+    already takes every core several tasks are left as they are, so they are not shuffled. ``keys``
+    always deal the rows out, by their values: for rows that came out of one large row. Nothing is run to decide.
     """
+    if not keys and not df.isStreaming and _many_splits(df):
+        return df
+    return df.hint("rebalance", *keys)
+
+
+def _many_splits(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` make at least two read tasks for every core."""
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(min_partitions or max(parallelism(spark), configured))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return size >= 2 * parallelism(spark) * split
 
 
 def read_guide_list_json(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,12 @@ import xml.etree.ElementTree as ET
 from datetime import datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from shelfmark.functions.xml_records import common_page, list_records
+from shelfmark.operators.oai_pages import parse_pages
 from shelfmark.plans import oai as plans
+from shelfmark.sources.tables import OAI_PAGE_SCHEMA, read_table
 
 
 def ln(tag):
@@ -112,14 +116,40 @@ def test_doubling_stops_at_cycles_and_dangling_tokens(spark):
     assert got == {1: (3, 3, False, 3), 10: (1, 0, False, None), 20: (2, 2, True, 2)}
 
 
-def test_native_page_parse_equals_python_parser(spark, sf01):
-    from pyspark.sql import functions as F
-
-    from shelfmark.functions.xml_records import list_records, list_records_fields, list_records_xml, parsed_once
-    from shelfmark.sources.tables import read_table
-
+def test_page_parse_equals_python_parser(spark, sf01):
     pages = read_table(spark, sf01, "oai_pages").where("http_status = 200 AND body IS NOT NULL")
-    both = pages.select("body", parsed_once(list_records_xml(F.col("body"))).alias("x")).select(
-        list_records(F.col("body")).alias("a"), list_records_fields(F.col("x")).alias("b"))
-    assert both.count() > 0
-    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    other = pages.select("page_id", list_records(F.col("body")).alias("p")).where("p.good").select(
+        "page_id", "p.token", "p.complete_list_size", "p.records")
+    got = parse_pages(pages).select("page_id", "token", "complete_list_size", "records")
+    assert got.count() > 0
+    assert sorted(got.collect()) == sorted(other.collect())
+
+
+def test_pages_of_unusual_shape(spark):
+    # Made-up responses for the test.
+    ns = ('xmlns:oai_dc="http://www.openarchives.org/OAI/2.0/oai_dc/" xmlns:dc="http://purl.org/dc/elements/1.1/"')
+
+    def block(title):
+        return f"<oai_dc:dc {ns}><dc:title>{title}</dc:title></oai_dc:dc>"
+
+    def page(metadata, after=""):
+        return ('<?xml version="1.0"?><OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/"><responseDate>2025</responseDate>'
+                "<request>e</request><ListRecords><record><header><identifier>i</identifier><datestamp>2025-01-02</datestamp>"
+                f"</header><metadata>{metadata}</metadata></record><resumptionToken>t</resumptionToken></ListRecords></OAI-PMH>{after}")
+
+    pages = {"common": (page(block("A")), "A"), "two blocks": (page(block("A") + block("B")), "B"),
+             "markup": (page(block("A<b>x</b>c")), "A"), "nested": (page(f"<wrap>{block('A')}</wrap>"), "A"),
+             "foreign": (page('<dc xmlns="urn:other"><title>no</title></dc>'), None), "empty": (page(block("")), None),
+             "comment": (page(f"<!-- {block('no')} -->{block('A')}"), "A")}
+    bad = {"text after": page(block("A"), "rest"), "second root": page("", "<a/>"), "prefix": page("<dc:title>A</dc:title>"),
+           "cut off": page("")[:-5], "other": "<OAI-PMH><request>e</request><error/></OAI-PMH>", "empty body": ""}
+    rows = [(n, k, "s", None, datetime(2025, 1, 1), 200, body) for n, (k, body) in
+            enumerate([*((k, b) for k, (b, _) in pages.items()), *bad.items()])]
+    table = spark.createDataFrame(rows, OAI_PAGE_SCHEMA)
+    got = {r.endpoint: (r.token, [x.title for x in r.records]) for r in parse_pages(table).collect()}
+    assert got == {k: ("t", [title]) for k, (_, title) in pages.items()}
+
+
+def test_nearly_all_pages_are_parsed_in_the_jvm(spark, sf01):
+    pages = read_table(spark, sf01, "oai_pages").where("http_status = 200 AND body LIKE '%</OAI-PMH>'")
+    assert pages.agg(F.avg(common_page(F.col("body")).cast("int"))).first()[0] > 0.95
