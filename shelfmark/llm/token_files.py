@@ -18,6 +18,16 @@ from shelfmark.llm.common import saved
 BLOCK_BYTES = 16 << 20
 
 
+#: File systems whose files are read block by block; on any other, Spark reads each file whole.
+BY_BLOCK = ("file", "s3", "gs", "abfs", "abfss")
+POSITIONS = "path string, start long, tokens long, ends array<long>"
+
+
+def _positions(path: str, start: int, tokens: np.ndarray, separator: int) -> pa.RecordBatch:
+    ends = np.flatnonzero(tokens == separator) + start // tokens.itemsize
+    return pa.RecordBatch.from_pydict({"path": [path], "start": [start], "tokens": [len(tokens)], "ends": [ends]})
+
+
 def separator_positions(blocks: DataFrame, separator: int, dtype: str) -> DataFrame:
     """``blocks`` (path, start, size in bytes) with ``ends``: the token numbers of their separators."""
 
@@ -29,11 +39,23 @@ def separator_positions(blocks: DataFrame, separator: int, dtype: str) -> DataFr
                                                      if not row["path"].startswith("file://") else row["path"])
                 with store.open_input_file(path) as file:
                     tokens = np.frombuffer(file.read_at(row["size"], row["start"]), dtype)
-                ends = np.flatnonzero(tokens == separator) + row["start"] // tokens.itemsize
-                yield pa.RecordBatch.from_pydict({"path": [row["path"]], "start": [row["start"]],
-                                                  "tokens": [len(tokens)], "ends": [ends]})
+                yield _positions(row["path"], row["start"], tokens, separator)
+
+    return blocks.mapInArrow(run, POSITIONS)
+
+
+def separator_positions_in_files(files: DataFrame, separator: int, dtype: str, step: int) -> DataFrame:
+    """The same for ``files`` (path, content), searched ``step`` bytes at a time."""
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                tokens = np.frombuffer(content.as_buffer(), dtype)
+                block = step // tokens.itemsize
+                for first in range(0, len(tokens), block):
+                    yield _positions(path, first * tokens.itemsize, tokens[first:first + block], separator)
 
-    return blocks.mapInArrow(run, "path string, start long, tokens long, ends array<long>")
+    return files.mapInArrow(run, POSITIONS)
 
 
 def document_lengths(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2",
@@ -42,17 +64,24 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, dtype: st
 
     Documents are numbered from 0 in each file; separators aren't counted. Tokens after a file's
     last separator are a document that isn't ``closed``. A file of some other length than whole
-    tokens raises ValueError.
+    tokens raises ValueError. Files of any size are read from the file systems of ``BY_BLOCK``. Elsewhere
+    (s3a, hdfs and others) a task holds a whole file, and Spark refuses files over 2 GB.
     """
     width = np.dtype(dtype).itemsize
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
+    files = spark.read.format("binaryFile").load(folder).where("length > 0")
     if not files.where(F.col("length") % width != 0).isEmpty():
         raise ValueError(f"a file in {folder} doesn't hold whole tokens of {width} bytes")
     step = block_bytes // width * width
-    blocks = (files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start"))
-              .select("path", "start", F.least(F.lit(step), F.col("length") - F.col("start")).alias("size"))
-              .repartition("path", "start"))
-    found = saved(separator_positions(blocks, separator, dtype), "token-files")
+    first = files.select("path").first()
+    if first and first["path"].partition(":")[0] not in BY_BLOCK:
+        searched = separator_positions_in_files(files.select("path", "content"), separator, dtype, step)
+    else:
+        starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step)))
+        blocks = (files.select("path", "length", starts.alias("start"))
+                  .select("path", "start", F.least(F.lit(step), F.col("length") - F.col("start")).alias("size"))
+                  .repartition("path", "start"))
+        searched = separator_positions(blocks, separator, dtype)
+    found = saved(searched, "token-files")
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1))
     carried = found.select("path", "start", last.alias("last"), F.size("ends").alias("n")).select(

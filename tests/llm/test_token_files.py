@@ -4,8 +4,8 @@ import pytest
 from shelfmark.llm import token_files
 
 
-@pytest.mark.parametrize("block", [6, 64, 1 << 20])
-def test_lengths_across_blocks(spark, tmp_path, block):
+@pytest.mark.parametrize("block, remote", [(6, False), (64, False), (1 << 20, False), (6, True), (1 << 20, True)])
+def test_lengths_across_blocks(spark, tmp_path, block, remote):
     rng = np.random.default_rng(1)
     expected = set()
     for name in ("a", "b"):
@@ -17,7 +17,12 @@ def test_lengths_across_blocks(spark, tmp_path, block):
         tokens += [5, 5] if name == "b" else []
         np.array(tokens, "<u2").tofile(tmp_path / name)
     expected.add(("b", 30, first, 2, False))
-    got = token_files.document_lengths(spark, str(tmp_path), 0, block_bytes=block).collect()
+    folder = str(tmp_path)
+    if remote:  # a file system that only Spark can reach
+        spark.conf.set(f"fs.viewfs.mounttable.tokens{block}.link./files", f"file://{folder}")
+        folder = f"viewfs://tokens{block}/files"
+    got = token_files.document_lengths(spark, folder, 0, block_bytes=block).collect()
+    assert all(r.file.startswith("viewfs:" if remote else "file:") for r in got)
     assert {(r.file[-1], r.document, r.first_token, r.n_tokens, r.closed) for r in got} == expected
 
 
