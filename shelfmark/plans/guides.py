@@ -97,7 +97,9 @@ def fetch_resume(spark: SparkSession, folder: str, state: str | None = None, bat
 
 def fetch_outcomes_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch outcomes per web host."""
-    o = g.fetch_outcomes(_log(spark, folder))
+    # Only whether a page has content matters here, so the bodies stay out of the shuffle.
+    log = _log(spark, folder).withColumn("content", F.left("content", F.lit(1)))
+    o = g.fetch_outcomes(log)
     rows = o.select(F.lower(g.raw_host(F.col("url"))).alias("host"),
                     g.outcome_class(F.col("status"), F.col("content")).alias("outcome"))
     return rows.groupBy("host", "outcome").agg(F.count(F.lit(1)).alias("urls"))
