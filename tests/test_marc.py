@@ -187,3 +187,13 @@ def test_comments_hide_records_and_fields_keep_their_order(spark):
     assert [tuple(r) for r in rows] == [(1, True, True, "a", ["001", "245"]), (2, True, True, "", []),
                                         (3, True, True, "b", ["245", "001", "245"])]
     assert tuple(m.file_status(parsed).first()) == ("marc/exports/a.xml", False, True, 3)
+
+
+def test_few_documents_are_in_python_memory_at_once(spark):
+    from shelfmark.functions.xml_records import dc_record, list_records, marc_record, well_formed
+
+    text = F.concat(F.lit("<record><leader>"), F.col("id").cast("string"), F.lit("</leader></record>"))
+    rows = spark.range(0, 3000, 1, 1).select(
+        marc_record(text, F.lit("")).alias("m"), well_formed(text).alias("w"), dc_record(text).alias("d"), list_records(text).alias("l"))
+    assert "ArrowEvalPython" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.where("m.ok and m.leader != '' and w and d.parse_error is null and not l.good").count() == 3000
