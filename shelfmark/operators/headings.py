@@ -38,7 +38,7 @@ def near_pairs(headings: DataFrame, edits: int) -> DataFrame:
     left = rows.select(F.col("heading").alias("a"), F.explode(_part_keys(edits, range(1))).alias("key"))
     right = rows.select(F.col("heading").alias("b"), F.explode(_part_keys(edits, range(-edits, edits + 1))).alias("key"))
     # Headings that are only near in one part are dropped where they meet, before pairs are made distinct.
-    near = left.join(right, "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", edits) >= 0)
+    near = left.join(right.hint("merge"), "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", edits) >= 0)
                                          & (F.regexp_replace("a", "[^0-9]", "") == F.regexp_replace("b", "[^0-9]", "")))
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -47,15 +47,16 @@ def linked_groups(pairs: DataFrame, stage: str) -> DataFrame:
     """(node, first): the first node, in order, of each node's group of linked ones.
 
     Each round takes the least name among a node's neighbours, then that name's own, so names travel ever
-    farther and long chains need few rounds. Rounds are written under ``stage``.
+    farther and long chains need few rounds. Rounds are written under ``stage``. Their joins are all shuffled: a
+    table small enough to be sent to every task would pass through the driver, once a round.
     """
     links = write_stage(pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), f"{stage}/links")
     names = write_stage(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("first")), f"{stage}/0")
     for n in range(1, 1000):
-        around = links.join(names, F.col("b") == F.col("node")).groupBy("a").agg(F.min("first").alias("near"))
-        nearer = names.join(around, F.col("node") == F.col("a")).select("node", "first", F.least("first", "near").alias("next"))
+        around = links.join(names.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("first").alias("near"))
+        nearer = names.join(around.hint("merge"), F.col("node") == F.col("a")).select("node", "first", F.least("first", "near").alias("next"))
         step = names.select(F.col("node").alias("next"), F.col("first").alias("farther"))
-        new = write_stage(nearer.join(step, "next").select("node", F.least("next", "farther").alias("first"),
+        new = write_stage(nearer.join(step.hint("merge"), "next").select("node", F.least("next", "farther").alias("first"),
                                                            (F.col("first") != F.least("next", "farther")).alias("changed")), f"{stage}/{n}")
         if new.where("changed").isEmpty():
             return new.select("node", "first")
@@ -72,6 +73,6 @@ def heading_variants(headings: DataFrame, stage: str) -> DataFrame:
     size = F.length("heading")
     # From LONG on, one edit is covered by two; below, one of a pair may just reach LONG.
     pairs = near_pairs(headings.where(size.between(SHORT, LONG)), 1).unionByName(near_pairs(headings.where(size >= LONG), 2)).distinct()
-    groups = linked_groups(pairs, stage).join(headings, F.col("node") == F.col("heading")).select("first", "heading", "records")
+    groups = linked_groups(pairs, stage).join(headings.hint("merge"), F.col("node") == F.col("heading")).select("first", "heading", "records")
     best = groups.groupBy("first").agg(F.min(F.struct((-F.col("records")).alias("n"), "heading"))["heading"].alias("preferred"))
-    return groups.join(best, "first").select("heading", "records", "preferred")
+    return groups.join(best.hint("merge"), "first").select("heading", "records", "preferred")

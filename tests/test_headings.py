@@ -55,3 +55,10 @@ def test_variants_equal_a_comparison_of_all(spark, scratch):
 def test_no_variants(spark, scratch):
     rows = spark.createDataFrame([("one heading", 1), ("another heading", 2)], "heading string, records long")
     assert headings.heading_variants(rows, f"{scratch}/g").count() == 0
+
+
+def test_no_join_passes_through_the_driver(spark, scratch):
+    rows = spark.createDataFrame([("one heading", 1), ("one headinx", 2)], "heading string, records long")
+    found = headings.heading_variants(rows, f"{scratch}/g")
+    assert {tuple(r) for r in found.collect()} == {("one heading", 1, "one headinx"), ("one headinx", 2, "one headinx")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
