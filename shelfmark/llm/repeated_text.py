@@ -2,12 +2,13 @@
 
 A string of ``LENGTH`` bytes is repeated in a document if it also starts in a document with a
 smaller id. Comparing the strings at every byte of a corpus would shuffle many times its size, so
-they are narrowed down first, without losing any:
+they are narrowed down first, without losing any. Whole copies of a smaller document's text go at once;
+for the other texts:
 
 1. Each string's key is the least hash among the short strings inside it. Neighbouring
    strings mostly share their key, so a text has few keys, and equal strings have equal keys.
-2. Keys seen in two documents or more set a bit in a table of fixed size. For this, each task sends
-   its keys sorted and packed, a few bytes for each.
+2. Keys seen in two documents or more set bits in a table that grows with their number. For this, each task
+   sends its keys sorted and packed, a few bytes for each.
 3. Only passages whose keys are set there are sent on, grouped by key. A passage that a task has met
    in a smaller document is repeated as a whole, so however common it is, each task sends it about
    once. Common text also has edges, which share a key but run on differently in each document:
@@ -28,8 +29,9 @@ from shelfmark.llm.common import read, saved, whole_groups
 
 LENGTH = 50
 SHORT = 20
-#: The table of repeated keys has 2**TABLE_BITS bits, 32 MB; more keys than it can tell apart cost time, not results.
-TABLE_BITS = 28
+#: The table of repeated keys has 8 bits or more for each, up to 2**TABLE_BITS in all, 128 MB; beyond that, more
+#: passages are compared than needed, with the same results.
+TABLE_BITS = 30
 #: Keys are compared by page, a page at a time; 2**PAGE_BITS pages.
 PAGE_BITS = 16
 PACK_KEYS = 4_000_000
@@ -40,6 +42,8 @@ COUNT_EACH = 16
 CROWDED = 200
 #: Passages that a task remembers, to send them once.
 REMEMBERED = 200_000
+#: Texts known to have whole copies, those with the most bytes first; copies of others are found by their passages.
+COPIED = 1_000_000
 
 _RNG = np.random.default_rng(50)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -85,6 +89,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
 
 
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """(copy, first): the smallest document of each text that several documents have."""
+    found = texts.groupBy("copy").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                      F.sum(F.length("text")).alias("n_bytes"))
+    return found.where("first < last").orderBy(F.desc("n_bytes"), "copy").limit(COPIED).select("copy", "first")
+
+
 def packed_keys(keys: list[np.ndarray]) -> pa.RecordBatch:
     """The distinct keys of several texts by page, 4 bytes each; a key of several texts stands there by its count."""
     # Keys are minima, so only their lower bits are spread evenly.
@@ -99,8 +110,7 @@ def packed_keys(keys: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def repeated_key_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bit for each key that occurs in two rows or more, packed eight to a byte; and the crowded keys, sorted."""
-    slots = 1 << (TABLE_BITS - PAGE_BITS)
+    """Two bits for each key that occurs in two rows or more, packed eight to a byte; and the crowded keys, sorted."""
 
     def keys(batches):
         held, size = [], 0
@@ -124,10 +134,12 @@ def repeated_key_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for rows in whole_groups(flat(batches), ["page"]):
             key = np.sort(rows["page"].astype(np.uint64) << np.uint64(32) | rows["key"])
             crowded = np.unique(key[CROWDED:][key[CROWDED:] == key[:-CROWDED]])
-            key = key[1:][key[1:] == key[:-1]]
-            page, at = np.unique((key >> np.uint64(32)).astype(np.int32), return_inverse=True)
+            key = np.unique(key[1:][key[1:] == key[:-1]])
+            page, at, count = np.unique((key >> np.uint64(32)).astype(np.int32), return_inverse=True, return_counts=True)
+            slots = 1 << min(TABLE_BITS - PAGE_BITS, int(8 * count.max(initial=1) - 1).bit_length())
             bits = np.zeros((len(page), slots), bool)
-            bits[at, (key & np.uint64(slots - 1)).astype(np.int64)] = True
+            for slot in page_slots(key, slots):
+                bits[at, slot] = True
             of_page = np.split(crowded, np.searchsorted(crowded, page[1:].astype(np.uint64) << np.uint64(32)))
             yield pa.RecordBatch.from_pydict({
                 "page": page, "bits": pa.array([r.tobytes() for r in np.packbits(bits, axis=1)], pa.binary()),
@@ -135,17 +147,24 @@ def repeated_key_table(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     found = (texts.select("text").mapInArrow(keys, "page int, keys array<int>")
              .repartition("page").sortWithinPartitions("page").mapInArrow(pages, "page int, bits binary, crowded binary")).toArrow()
-    table = np.zeros((1 << PAGE_BITS, slots // 8), np.uint8)
-    for page, bits in zip(found["page"].to_pylist(), found["bits"].to_pylist(), strict=True):
-        table[page] = np.frombuffer(bits, np.uint8)
-    return table.reshape(-1), np.sort(np.frombuffer(b"".join(found["crowded"].to_pylist()), np.uint64))
+    rows = found["bits"].to_pylist()
+    table = np.zeros((1 << PAGE_BITS, max(map(len, rows), default=1)), np.uint8)
+    for page, bits in zip(found["page"].to_pylist(), rows, strict=True):
+        # Slots are the lowest bits of a number, so a shorter page is repeated to the full length.
+        table[page] = np.tile(np.frombuffer(bits, np.uint8), table.shape[1] // len(bits))
+    return table, np.sort(np.frombuffer(b"".join(found["crowded"].to_pylist()), np.uint64))
+
+
+def page_slots(key: np.ndarray, slots: int) -> list[np.ndarray]:
+    """The two bits of each key among the ``slots`` of its page."""
+    return [(key >> np.uint64(shift) & np.uint64(slots - 1)).astype(np.int64) for shift in (0, 16)]
 
 
-def table_slots(key: np.ndarray) -> np.ndarray:
-    """The bit of each key in the table: its page, then its lowest bits."""
-    low = TABLE_BITS - PAGE_BITS
-    page = key >> np.uint64(32) & np.uint64((1 << PAGE_BITS) - 1)
-    return page << np.uint64(low) | key & np.uint64((1 << low) - 1)
+def in_table(key: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether both bits of each key are set: true of all repeated keys and few others."""
+    page = (key >> np.uint64(32) & np.uint64((1 << PAGE_BITS) - 1)).astype(np.int64)
+    one, two = (table[page, slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 for slot in page_slots(key, 8 * table.shape[1]))
+    return (one & two).astype(bool)
 
 
 def is_crowded(key: np.ndarray, crowded: np.ndarray) -> np.ndarray:
@@ -173,8 +192,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
             texts = zip(*(batch.column(k).to_pylist() for k in ("doc_id", "copy", "text")), strict=True)
             for doc, copy, text in sorted(texts, key=lambda t: t[0]):
                 key, first, last = passages(text)
-                slot = table_slots(key)
-                kept = np.flatnonzero(bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))) & 1)
+                kept = np.flatnonzero(in_table(key, bits))
                 key, first, last = key[kept], first[kept].tolist(), last[kept].tolist()
                 single = is_crowded(key, crowded).tolist()
                 strings = Rolling(text).hashes(LENGTH).astype(np.uint32).view(np.int32) if any(single) else None
@@ -271,8 +289,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id keep everything and repeat nothing.
     """
     texts = _texts(docs)
-    long = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH))
-    ranges = (saved(repeated_stretches(long), "repeated-text").groupBy("doc_id", "copy")
+    long = F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH)
+    first = saved(copied_texts(texts.where(long)), "copied-texts")
+    marked = texts.join(F.broadcast(first), "copy", "left")
+    copied = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    texts = marked.where(~copied).select("doc_id", "copy", "text")
+    ranges = (saved(repeated_stretches(texts.where(long)), "repeated-text").groupBy("doc_id", "copy")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     @F.arrow_udf("n_removed long, n_spans long, kept binary")
@@ -286,7 +308,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     joined = texts.join(ranges, ["doc_id", "copy"], "left").select(
         "doc_id", F.length("text").cast("long").alias("n_bytes"),
         rest.asNondeterministic()("text", F.col("ranges.start"), F.col("ranges.end")).alias("r"))
-    return joined.select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept")
+    n_bytes = F.length("text").cast("long")
+    copies = marked.where(copied).select("doc_id", n_bytes.alias("n_bytes"), n_bytes.alias("n_removed"),
+                                         F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
+    return joined.select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept").unionByName(copies)
 
 
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelfmark.llm import repeated_text
 
@@ -76,3 +77,34 @@ def test_texts_with_one_id_are_told_apart(spark):
     docs = spark.createDataFrame([(1, shared)] + [(9, t) for t in texts], "doc_id long, text string")
     kept = [bytes(r.kept).decode() for r in repeated_text.without_repeats(docs).where("doc_id = 9").collect()]
     assert sorted(kept) == sorted(t.removesuffix(shared) for t in texts)
+
+
+def test_whole_copies_are_not_compared_by_passage(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+    whole_groups = repeated_text.whole_groups
+
+    def watched(chunks, keys):
+        for rows in whole_groups(chunks, keys):
+            sent.add(len(rows["key"]) if keys == ["key"] else 0)
+            yield rows
+
+    monkeypatch.setattr(repeated_text, "whole_groups", watched)
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(20)]
+    rows = [(k, texts[k % 20]) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeated_text.without_repeats(docs).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == brute(rows)
+    assert sent.value == 0
+
+
+def test_the_table_grows_with_the_repeated_keys(spark):
+    def table(n):
+        # Each text is there twice, with a different end.
+        text = F.concat(*(F.sha2(F.concat("id", F.lit(f"/{k}")), 256) for k in range(100)))
+        texts = spark.range(n).select(F.explode(F.array(F.concat(text, F.lit("a")), F.concat(text, F.lit("b")))).alias("t"))
+        return repeated_text.repeated_key_table(texts.select(F.col("t").cast("binary").alias("text")))[0]
+
+    few, many = table(20), table(2000)
+    assert few.size < many.size
+    assert np.unpackbits(many).mean() < 0.3
