@@ -153,6 +153,27 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(got[k] - want[k]) < 1e-12
 
 
+def test_half_similar_records_are_not_compared_word_by_word(spark, monkeypatch):
+    from shelfmark.operators import similarity
+
+    compared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def watched(a, b):
+        compared.add(1)
+        return len(set(a) & set(b)) / len(set(a) | set(b))
+
+    monkeypatch.setattr(similarity, "jaccard", watched)
+    # Made-up word sets: all share 30 words of 40, and two of them share 39.
+    common = [f"common{i}" for i in range(30)]
+    rows = [(f"r{k:02}", common + [f"own{k}x{i}" for i in range(10)]) for k in range(60)]
+    rows.append(("r99", rows[7][1][:-1] + ["other"]))
+    docs = spark.createDataFrame(rows, "id string, words array<string>")
+    got = [tuple(r) for r in similarity.near_duplicate_pairs(docs).collect()]
+    assert got == [("r07", "r99", 39 / 41)]
+    assert compared.value < 20
+
+
 def test_native_parse_equals_python_parser_on_odd_rows(spark, odd):
     from shelfmark.functions.xml_records import DC_ELEMENTS
 
